@@ -29,6 +29,7 @@ def local_session(app_name: str = "matspark", cores: str = "*", shuffle_partitio
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", "8g")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -86,3 +87,35 @@ def input_tag(data_dir: str, names: tuple[str, ...] = ()) -> str:
         except OSError:
             h.update(f"{name}:absent".encode())
     return h.hexdigest()[:12]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per context.
+
+    Zips the package into the shared work folder and adds it with
+    ``addPyFile``, as ``--py-files`` would. Harmless where the package is
+    installed on the executors already.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    target = _strip_scheme(work_dir(spark, "code", key))
+    if "://" in target:
+        return
+    zpath = os.path.join(target, "matspark.zip")
+    with zipfile.ZipFile(zpath, "w") as zf:
+        for dirpath, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(zpath)
