@@ -341,3 +341,44 @@ def structural_descriptors(structures: DataFrame, edges: DataFrame, skipped: Dat
         cn_mean.alias("cn_mean"),
         "n_atoms",
     )
+
+
+def consistency_checks(systems: DataFrame, species: DataFrame, elements: DataFrame) -> DataFrame:
+    """Failed checks per record: stored values against values from the blobs.
+
+    Checks: blob_length, volume, mass, degenerate_cell, pbc, species; one
+    row per (id, check) that fails, with the stored and computed numbers.
+    """
+    null_d = F.lit(None).cast("double")
+    tagged = systems.select("id", "natoms", "volume", "mass", "pbc", blob_problem().alias("_reason"))
+    blob = tagged.where(F.col("_reason").isNotNull()).select(
+        "id", F.lit("blob_length").alias("check"), F.col("natoms").cast("double").alias("stored"), null_d.alias("computed")
+    )
+    structures, _ = decode_structures(systems, elements)
+    flat = F.flatten("cell")
+    v1, v2, v3 = cell_vectors(flat)
+    st = structures.select("id", V.det(v1, v2, v3).alias("_det"), total_mass(F.col("atoms")).alias("_mass"))
+    st = st.join(systems.select("id", "volume", "mass", "pbc"), "id")
+
+    def rel_diff(a: Column, b: Column) -> Column:
+        return F.abs(a - b) > 1e-6 * F.greatest(F.abs(a), F.abs(b))
+
+    vol = F.abs(F.col("_det"))
+    vol_bad = F.col("volume").isNull() | vol.isNull() | F.isnan("volume") | rel_diff(F.col("volume"), vol)
+    mass_bad = F.col("mass").isNull() | F.col("_mass").isNull() | F.isnan("mass") | rel_diff(F.col("mass"), F.col("_mass"))
+    checks = F.array(
+        F.struct(F.lit("volume").alias("check"), vol_bad.alias("bad"), F.col("volume").alias("stored"), vol.alias("computed")),
+        F.struct(F.lit("mass").alias("check"), mass_bad.alias("bad"), F.col("mass").alias("stored"), F.col("_mass").alias("computed")),
+        F.struct(F.lit("degenerate_cell").alias("check"), (F.col("_det") == 0).alias("bad"), null_d.alias("stored"), F.col("_det").alias("computed")),
+        F.struct(F.lit("pbc").alias("check"), ((F.col("pbc") < 0) | (F.col("pbc") > 7)).alias("bad"), F.col("pbc").cast("double").alias("stored"), null_d.alias("computed")),
+    )
+    scalar = st.select("id", F.inline(checks)).where(F.coalesce(F.col("bad"), F.lit(True))).select("id", "check", "stored", "computed")
+    # Species: atom counts per Z from the blobs against averaged composition rows.
+    atoms = structures.select("id", F.explode(F.transform("atoms", lambda a: a["Z"])).alias("Z"))
+    counted = atoms.groupBy("id", "Z").agg(F.count(F.lit(1)).cast("double").alias("computed"))
+    stored = species.join(structures.select("id"), "id", "left_semi").groupBy("id", "Z").agg(F.avg("n").alias("stored"))
+    both = counted.join(stored, ["id", "Z"], "full")
+    bad = both.where(~F.col("stored").eqNullSafe(F.col("computed")))
+    first = bad.groupBy("id").agg(F.min(F.struct("Z", "stored", "computed")).alias("_f"))
+    spec = first.select("id", F.lit("species").alias("check"), F.col("_f.stored").alias("stored"), F.col("_f.computed").alias("computed"))
+    return blob.unionByName(scalar).unionByName(spec)

@@ -108,3 +108,10 @@ def coordination_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def structural_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-number descriptor row per well-formed material."""
     return descriptors(spark, data_dir)
+
+
+def structure_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose stored atom count, volume, mass, periodicity or
+    composition disagree with their blobs, one row per failed check."""
+    t = Tables(spark, data_dir)
+    return geometry.consistency_checks(t.systems, t.species, t.elements)
