@@ -12,7 +12,10 @@ from matspark.plans.store import exists, stage_dir, write_parquet
 from matspark.sources import ingest
 from matspark.sources.tables import DATABASE_TABLES, read_table
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "emptyValue": '""', "nullValue": ""}
+# Quotes are doubled inside quoted values, records may span lines, NULL is
+# written as \N and the empty string as "", so both read back as written.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\\N"}
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 
 
 def ingest_materials_db(spark: SparkSession, data_dir: str, tables=DATABASE_TABLES) -> DataFrame:
@@ -49,7 +52,7 @@ def ingest_json_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_features_csv(wide: DataFrame, path: str) -> None:
     """CSV with a header, id first; quotes doubled so any text survives."""
-    wide.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    wide.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_features_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

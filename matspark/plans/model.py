@@ -330,7 +330,7 @@ def nearest_materials(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return res.select(F.col("qid").alias("request_id"), "rank", "id", "distance")
 
 
-def approx_nearest_materials(spark: SparkSession, data_dir: str, k: int = 5, probes: int = 3) -> DataFrame:
+def approx_nearest_materials(spark: SparkSession, data_dir: str, k: int = 5, probes: int | None = None) -> DataFrame:
     """Approximate k nearest materials per valid request, scanning only the
     nearest groups of the corpus."""
     rv = request_vectors(spark, data_dir).select(F.col("request_id").alias("qid"), "vector")
