@@ -26,7 +26,7 @@ from matspark.sources.tables import Tables
 
 TREES = 100
 SEED = 42
-MAX_DEPTH = 6
+MAX_DEPTH = 5
 SUBSET = "onethird"
 TEST_SIZE = 0.2
 
@@ -197,11 +197,14 @@ def bundle(
     model = M.fit_forests(
         frame, [f"f{i}" for i in range(len(m.features))], targets, trees=trees, seed=seed, max_depth=max_depth, subset=subset
     )
-    model.write().overwrite().save(base + "/model")
+    M.save_forests(model, base + "/forests")
     manifest = [("feature", i, c) for i, c in enumerate(m.features)] + [("element", i, e) for i, e in enumerate(m.elements)]
     write_parquet(spark.createDataFrame([(c, med) for c, med in medians.items()], "column_name string, median double").coalesce(1), base + "/medians")
     write_parquet(spark.createDataFrame(manifest, "kind string, position int, name string").coalesce(1), base + "/manifest")
-    return load_bundle(spark, base)
+    # The fitted model is the saved one; keep it instead of reading it back.
+    b = Bundle(model, list(m.features), list(m.elements), medians, base)
+    _LOADED[base] = b
+    return b
 
 
 _LOADED: dict[str, Bundle] = {}
@@ -211,10 +214,10 @@ def load_bundle(spark: SparkSession, base: str, fresh: bool = False) -> Bundle:
     """Load a saved bundle; loaded bundles are kept per process unless ``fresh``."""
     if not fresh and base in _LOADED:
         return _LOADED[base]
-    model = PipelineModel.load(base + "/model")
     rows = spark.read.parquet(base + "/manifest").collect()
     feats = [r["name"] for r in sorted((r for r in rows if r["kind"] == "feature"), key=lambda r: r["position"])]
     els = [r["name"] for r in sorted((r for r in rows if r["kind"] == "element"), key=lambda r: r["position"])]
+    model = M.load_forests(base + "/forests", len(els), [f"f{i}" for i in range(len(feats))])
     med = {r["column_name"]: r["median"] for r in spark.read.parquet(base + "/medians").collect()}
     b = Bundle(model, feats, els, med, base)
     if not fresh:
