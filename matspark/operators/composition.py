@@ -59,19 +59,14 @@ def composition_cells(systems: DataFrame, counts: DataFrame, symbols: list[str])
 def pivot_counts(counts: DataFrame, symbols: list[str], names: dict[str, str]) -> DataFrame:
     """Element counts pivoted to one column per symbol, absent elements 0.
 
-    Only ids with at least one mapped composition row appear.
+    Only ids with at least one mapped composition row appear. The pivot runs
+    on the symbol, reusing the (id, symbol) partitioning of the counts.
     """
-    renamed = counts.withColumn("_col", _rename_expr("symbol", names))
     cols = [names[s] for s in symbols]
-    wide = renamed.groupBy("id").pivot("_col", cols).agg(F.first("count"))
+    wide = counts.groupBy("id").pivot("symbol", symbols).agg(F.first("count")).toDF("id", *cols)
     return wide.select("id", *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(c) for c in cols])
 
 
-def _rename_expr(column: str, names: dict[str, str]):
-    mapping = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
-    return F.element_at(mapping, F.col(column))
-
-
 def composition_fractions(cells: DataFrame) -> DataFrame:
     """Fraction of each element in each material from count cells.
 

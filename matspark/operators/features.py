@@ -146,12 +146,17 @@ def resolve_parts(
 
 
 def _pivot(resolved: DataFrame, names: dict[str, str], value_type: str) -> DataFrame:
-    """(id, key, value) pairs, unique per (id, key), to one column per key."""
-    cols = list(names.values())
-    mapping = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
-    keyed = resolved.select("id", F.element_at(mapping, F.col("key")).alias("_col"), "value")
-    wide = keyed.groupBy("id").pivot("_col", cols).agg(F.first("value"))
-    return wide.select("id", *[col_ref(c).cast(value_type).alias(c) for c in cols])
+    """(id, key, value) pairs, unique per (id, key), to one column per key.
+
+    The pivot runs on the key itself, so its first phase reuses the (id, key)
+    partitioning of the resolved pairs and only one more shuffle (by id)
+    follows; columns are then renamed by position, which needs no name
+    resolution for keys that differ only by case.
+    """
+    keys = list(names.keys())
+    wide = resolved.groupBy("id").pivot("key", keys).agg(F.first("value"))
+    wide = wide.toDF("id", *[names[k] for k in keys])
+    return wide.select("id", *[col_ref(names[k]).cast(value_type).alias(names[k]) for k in keys])
 
 
 def assemble_wide(systems: DataFrame, parts: WideParts) -> DataFrame:
