@@ -71,3 +71,26 @@ def test_feature_refresh_equals_batch(spark, scratch):
     assert len(got) == 3 * (12 + 3 + 1 + 2)
     q = spark.read.parquet(base + "/quarantine").collect()
     assert [(r["id"], r["feature"]) for r in q] == [(1, "gap")]
+
+
+def _same(a, b):
+    from tests.oracle import normalized
+
+    cols = a.columns
+    assert normalized(a.collect()) == normalized(b.select(*cols).collect())
+
+
+def test_streams_equal_batch_jobs(spark, data_root):
+    from matspark.plans import features as pf, geometry as pg, model as pm
+
+    data = os.path.join(data_root, "sf0.001")
+    _same(jobs.incremental_feature_refresh(spark, data), pf.build_full_features(spark, data))
+    _same(jobs.incremental_descriptors(spark, data), pg.structural_descriptors(spark, data))
+    _same(jobs.stream_nearest_materials(spark, data), pm.nearest_materials(spark, data))
+    parsed = pm.parse_requests(spark, data)
+    counts = {r["outcome"]: r["requests"] for r in jobs.stream_request_validation(spark, data).collect()}
+    want = {}
+    for r in parsed.collect():
+        k = "valid" if r["valid"] else r["error"]
+        want[k] = want.get(k, 0) + 1
+    assert counts == want
