@@ -126,6 +126,25 @@ class WideParts:
     counts: DataFrame  # element counts per (id, symbol), all ids
 
 
+def learn_names(number_kv: DataFrame, text_kv: DataFrame, counts: DataFrame, max_keys: int = 10000):
+    """Numeric keys, text keys and element symbols, learned in one job."""
+    names = (
+        number_kv.select(F.lit("number").alias("source"), F.col("key").alias("name"))
+        .unionByName(text_kv.select(F.lit("text").alias("source"), F.col("key").alias("name")))
+        .unionByName(counts.select(F.lit("element").alias("source"), F.col("symbol").alias("name")))
+        .where(F.col("name").isNotNull())
+        .distinct()
+    )
+    rows = names.limit(3 * max_keys + 1).collect()
+    out: dict[str, list[str]] = {"number": [], "text": [], "element": []}
+    for r in rows:
+        out[r["source"]].append(r["name"])
+    for source, values in out.items():
+        if len(values) > max_keys:
+            raise ValueError(f"more than {max_keys} distinct {source} names; refusing to pivot")
+    return out["number"], out["text"], out["element"]
+
+
 def resolve_parts(
     systems: DataFrame,
     number_kv: DataFrame,
@@ -135,10 +154,8 @@ def resolve_parts(
     max_keys: int = 10000,
 ) -> WideParts:
     """Learn keys and symbols, and resolve the property pairs of known ids."""
-    number_keys = properties.distinct_keys(number_kv, max_keys)
-    text_keys = properties.distinct_keys(text_kv, max_keys)
     counts = composition.element_counts(species, elements)
-    symbols = composition.element_symbols(counts, max_keys)
+    number_keys, text_keys, symbols = learn_names(number_kv, text_kv, counts, max_keys)
     schema = feature_schema(number_keys, text_keys, symbols, with_descriptors=False)
     numbers = properties.resolve_pairs(properties.known_ids(number_kv, systems), numeric=True)
     texts = properties.resolve_pairs(properties.known_ids(text_kv, systems), numeric=False)

@@ -26,6 +26,9 @@ def exact_quantile_ranks(
 ) -> DataFrame:
     """Values at the two ranks around quantile ``q`` of each group.
 
+    Meant for a bounded number of groups (columns of a table, or one): the
+    per-group bracket table is broadcast to the value rows.
+
     Returns ``(group, n, lower, upper)`` where lower and upper are the
     values at 0-based ranks floor(q(n-1)) and ceil(q(n-1)) of the group's
     sorted non-NULL values. With ``tiebreak``, rows are ordered by
@@ -53,7 +56,7 @@ def exact_quantile_ranks(
     # Counts below and inside the bracket; one row per group, so the join
     # side stays as small as the number of groups.
     counted = (
-        v.join(stats, "_g")
+        v.join(F.broadcast(stats), "_g")
         .groupBy("_g", "n", "_r_lo", "_r_hi", "_lo", "_hi")
         .agg(
             F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
@@ -71,7 +74,7 @@ def exact_quantile_ranks(
         F.when(ok, F.col("_hi")).alias("_hi"),
         F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
     )
-    inside = v.join(bounds, "_g").where(
+    inside = v.join(F.broadcast(bounds), "_g").where(
         F.col("_lo").isNull() | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     )
     order = [F.col("_v")] + ([F.col("_t")] if tiebreak else [])
