@@ -175,3 +175,21 @@ def key_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(source, id, key) pairs stored in two or more rows: repeats and conflicts."""
     t = Tables(spark, data_dir)
     return properties.key_value_conflicts(t.number_key_values, t.text_key_values)
+
+
+def element_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each element is: materials containing it, their share of
+    all materials, its mean fraction where present and its total count.
+
+    Helps choose which element fractions are worth modelling."""
+    cells = pivot_composition(spark, data_dir)
+    fractions = composition.composition_fractions(cells)
+    total = Tables(spark, data_dir).systems.select("id").distinct().count()
+    joined = cells.join(fractions, ["id", "symbol"])
+    present = F.col("count") > 0
+    return joined.groupBy("symbol").agg(
+        F.count_if(present).cast("long").alias("materials"),
+        (F.count_if(present) / F.lit(float(total) if total else None)).alias("share"),
+        F.avg(F.when(present, F.col("fraction"))).alias("mean_fraction"),
+        F.sum(F.coalesce("count", F.lit(0.0))).alias("total_count"),
+    )
