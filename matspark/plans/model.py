@@ -374,3 +374,32 @@ def recommend_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     base = stage_dir(spark, data_dir, "recommendations")
     write_parquet(parsed.where(~F.col("valid")).select("request_id", "error"), base + "/quarantine")
     return recommend(spark, req, data_dir)
+
+
+def prompt_table(answers: DataFrame, parsed: DataFrame) -> DataFrame:
+    """One text per answered request for a language model to summarize:
+    the requested properties and predicted fractions as indented JSON (keys
+    sorted), the nearest material ids and their distances to three decimals."""
+
+    def sorted_json(c):
+        return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(c))), {"pretty": "true"})
+
+    j = answers.join(parsed.select("request_id", "props"), "request_id")
+    dists = F.array_join(F.transform("distances", lambda d: F.format_string("%.3f", d)), ", ")
+    text = F.concat_ws(
+        "\n",
+        F.lit("Requested properties:"),
+        sorted_json(F.col("props")),
+        F.lit("Predicted composition (element fractions):"),
+        sorted_json(F.col("composition")),
+        F.concat(F.lit("Nearest known materials: "), F.array_join(F.col("neighbor_ids").cast("array<string>"), ", ")),
+        F.concat(F.lit("Squared feature distances: "), dists),
+        F.concat(F.lit("Ignored properties: "), F.array_join("ignored_keys", ", ")),
+    )
+    return j.select("request_id", text.alias("prompt"))
+
+
+def recommendation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prompt text of every answered request, the input of a summarizing chat model."""
+    parsed = R.parse_requests(Tables(spark, data_dir).requests)
+    return prompt_table(recommend_materials(spark, data_dir), parsed)

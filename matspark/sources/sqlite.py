@@ -1,0 +1,128 @@
+"""Reading tables of a SQLite database file as DataFrames.
+
+The original database is a SQLite file. This source, built on Spark's Python
+Data Source API, splits each table into rowid ranges, one input partition
+each, and every task opens the file read-only; the file must sit on storage
+all executors can read. Column types come from the table's declared SQLite
+types (INTEGER, REAL, TEXT, BLOB), or from the declared schemas of the
+known tables.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from matspark.sources.tables import DECLARED_SCHEMAS
+
+SOURCE_NAME = "matspark_sqlite"
+SKIPPED_TABLES = ("sqlite_sequence",)
+
+
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+def _spark_type(declared: str) -> T.DataType:
+    d = (declared or "").upper()
+    if "INT" in d:
+        return T.LongType()
+    if any(k in d for k in ("REAL", "FLOA", "DOUB")):
+        return T.DoubleType()
+    if "BLOB" in d:
+        return T.BinaryType()
+    return T.StringType()
+
+
+def table_schema(path: str, table: str) -> T.StructType:
+    if table in DECLARED_SCHEMAS:
+        return DECLARED_SCHEMAS[table]
+    with _connect(path) as con:
+        cols = con.execute(f'PRAGMA table_info("{table}")').fetchall()
+    return T.StructType([T.StructField(c[1], _spark_type(c[2])) for c in cols])
+
+
+def list_tables(path: str) -> list[str]:
+    with _connect(path) as con:
+        rows = con.execute("SELECT name FROM sqlite_master WHERE type = 'table' ORDER BY name").fetchall()
+    return [r[0] for r in rows if r[0] not in SKIPPED_TABLES]
+
+
+class RowidRange(InputPartition):
+    def __init__(self, lo: int, hi: int):
+        self.lo = lo
+        self.hi = hi
+
+
+class SqliteReader(DataSourceReader):
+    def __init__(self, options: dict, schema: T.StructType):
+        self.path = options["path"]
+        self.table = options["table"]
+        self.n = int(options.get("partitions", "8"))
+        self.schema = schema
+
+    def partitions(self):
+        with _connect(self.path) as con:
+            lo, hi = con.execute(f'SELECT min(rowid), max(rowid) FROM "{self.table}"').fetchone()
+        if lo is None:
+            return [RowidRange(0, -1)]
+        step = max(1, -(-(hi - lo + 1) // self.n))
+        return [RowidRange(s, min(hi, s + step - 1)) for s in range(lo, hi + 1, step)]
+
+    def read(self, partition: RowidRange):
+        names = ", ".join(f'"{f.name}"' for f in self.schema.fields)
+        kinds = [f.dataType for f in self.schema.fields]
+        con = _connect(self.path)
+        try:
+            cur = con.execute(
+                f'SELECT {names} FROM "{self.table}" WHERE rowid BETWEEN ? AND ? ORDER BY rowid',
+                (partition.lo, partition.hi),
+            )
+            for row in cur:
+                yield tuple(_convert(v, k) for v, k in zip(row, kinds))
+        finally:
+            con.close()
+
+
+def _convert(v, kind: T.DataType):
+    if v is None:
+        return None
+    if isinstance(kind, T.BinaryType):
+        return bytes(v) if not isinstance(v, (bytes, bytearray)) else v
+    if isinstance(kind, (T.LongType, T.IntegerType)):
+        return int(v)
+    if isinstance(kind, T.DoubleType):
+        return float(v)
+    if isinstance(kind, T.StringType):
+        return v if isinstance(v, str) else str(v)
+    return v
+
+
+class SqliteSource(DataSource):
+    """``spark.read.format('matspark_sqlite').option('path', db).option('table', t)``."""
+
+    @classmethod
+    def name(cls):
+        return SOURCE_NAME
+
+    def schema(self):
+        return table_schema(self.options["path"], self.options["table"])
+
+    def reader(self, schema: T.StructType):
+        return SqliteReader(self.options, schema)
+
+
+def scan_tables(spark: SparkSession, path: str, names=None, partitions: int = 8) -> dict[str, DataFrame]:
+    """The named tables of a SQLite file (all but ``sqlite_sequence`` by default)."""
+    from matspark.session import ship_package
+
+    ship_package(spark)
+    spark.dataSource.register(SqliteSource)
+    tables = list(names) if names else list_tables(path)
+    return {
+        t: spark.read.format(SOURCE_NAME).option("path", path).option("table", t).option("partitions", str(partitions)).load()
+        for t in tables
+    }

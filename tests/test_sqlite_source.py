@@ -1,0 +1,45 @@
+import math
+import os
+import sqlite3
+
+import pandas as pd
+
+from matspark.sources.sqlite import list_tables, scan_tables
+
+TABLES = ("systems", "number_key_values", "text_key_values", "species")
+
+
+def _write_db(data_dir, path):
+    con = sqlite3.connect(path)
+    # An AUTOINCREMENT table makes SQLite create its internal sqlite_sequence table.
+    con.execute("CREATE TABLE counters (id INTEGER PRIMARY KEY AUTOINCREMENT, note TEXT)")
+    con.execute("INSERT INTO counters (note) VALUES ('x')")
+    for t in TABLES:
+        pdf = pd.read_parquet(os.path.join(data_dir, f"{t}.parquet"))
+        pdf.to_sql(t, con, index=False)
+    con.commit()
+    con.close()
+
+
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    return v
+
+
+def test_sqlite_tables_round_trip(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.001")
+    db = os.path.join(scratch, "materials.db")
+    _write_db(data, db)
+    assert list_tables(db) == sorted(TABLES + ("counters",))
+    got = scan_tables(spark, db, partitions=3)
+    assert got["counters"].collect()[0]["note"] == "x"
+    for t in TABLES:
+        want = spark.read.parquet(os.path.join(data, f"{t}.parquet"))
+        cols = want.columns
+        a = sorted((tuple(_norm(v) for v in r) for r in got[t].select(*cols).collect()), key=repr)
+        b = sorted((tuple(_norm(v) for v in r) for r in want.collect()), key=repr)
+        assert a == b, t
+    assert got["systems"].rdd.getNumPartitions() == 3
