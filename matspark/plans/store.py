@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matspark.session import input_tag, ship_package, work_dir
+from matspark.session import code_tag, input_tag, ship_package, work_dir
 
 RAW_TABLES = ("systems", "number_key_values", "text_key_values", "species", "elements", "requests")
 
@@ -31,7 +31,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def stage_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for one stage's outputs, specific to the input folder."""
     ship_package(spark)
-    return work_dir(spark, "runs", input_tag(data_dir, RAW_TABLES), *parts)
+    return work_dir(spark, "runs", f"{input_tag(data_dir, RAW_TABLES)}-{code_tag()}", *parts)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

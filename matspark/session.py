@@ -72,6 +72,25 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return path
 
 
+_CODE_TAG: list[str] = []
+
+
+def code_tag() -> str:
+    """A short hash of this package's source, so that tables written by one
+    version of the code are never read back by another."""
+    if not _CODE_TAG:
+        h = hashlib.sha1()
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        for dirpath, dirs, files in sorted(os.walk(pkg)):
+            dirs.sort()
+            for f in sorted(files):
+                if f.endswith((".py", ".sql")):
+                    with open(os.path.join(dirpath, f), "rb") as fh:
+                        h.update(f.encode() + b"\0" + fh.read())
+        _CODE_TAG.append(h.hexdigest()[:8])
+    return _CODE_TAG[0]
+
+
 def input_tag(data_dir: str, names: tuple[str, ...] = ()) -> str:
     """A short stable tag of an input folder and the files read from it.
 
