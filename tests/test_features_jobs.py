@@ -39,3 +39,39 @@ def test_descriptor_statistics_matches_pandas(spark, data_root):
             assert abs(got[c]["variance"] - x.var(ddof=0)) <= 1e-9 * max(1.0, x.var(ddof=0))
         if len(x) > 2 and x.var(ddof=0) > 0:
             assert abs(got[c]["skew"] - x.skew()) <= 1e-7 * max(1.0, abs(x.skew()))
+
+
+def test_clean_table_matches_pandas(spark, data_root):
+    from matspark.plans.clean import clean_table
+    from matspark.plans.features import full_features
+
+    data = os.path.join(data_root, "odd")
+    ft = full_features(spark, data)
+    wide = ft.wide.toPandas().set_index("id")
+    kinds = {c.column_name: c for c in ft.schema if c.source != "id"}
+    frac = wide.isna().mean()
+    kept = [c for c in wide.columns if frac[c] <= 0.5]
+    numeric = [c for c in kept if kinds[c].source in ("system", "number", "element")]
+    text = [c for c in kept if kinds[c].source == "text"]
+    want = wide[numeric].astype(float)
+    want = want.fillna(want.median())
+    ct = clean_table(spark, data)
+    got = ct.table.toPandas().set_index("id").sort_index()
+    want = want.sort_index()
+    assert [c.column_name for c in ct.state.numeric] == numeric
+    pd.testing.assert_frame_equal(got[numeric], want, check_exact=False, rtol=1e-12, check_dtype=False)
+    by_col = {}
+    for ind in ct.state.indicators:
+        by_col.setdefault(ind.column_name, []).append(ind)
+    names = [i.name for i in ct.state.indicators]
+    assert len({n.lower() for n in names}) == len(names)
+    for c in text:
+        levels = set(wide[c].dropna().unique())
+        if len(levels) > 100:
+            assert c in ct.state.refused
+            continue
+        inds = by_col[c]
+        assert {i.level for i in inds if i.level is not None} == levels
+        for ind in inds:
+            want_col = wide[c].isna() if ind.level is None else (wide[c] == ind.level)
+            assert got[ind.name].astype(bool).tolist() == want_col.sort_index().tolist(), ind.name
