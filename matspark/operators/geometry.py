@@ -255,13 +255,21 @@ def periodic_neighbors(
         cols += [s_k.alias(f"s{k}"), F.when(F.col(f"p{k}"), bin_p).otherwise(bin_np).cast("long").alias(f"bin{k}")]
     binned = atoms.select("*", *cols)
 
-    # Home side: each atom probes the (2r+1)^3 bins around its own.
+    # Home side: each atom probes the bins around its own, but only half of
+    # them: a pair found at bin offset d is the mirror of the pair at -d, so
+    # offsets are kept when lexicographically positive, and at offset 0 only
+    # for i < j. Both directions of each found pair are then emitted.
     home = binned
     for k in (1, 2, 3):
         r = F.col(f"r{k}")
-        home = home.withColumn(f"e{k}", F.explode(F.sequence(F.col(f"bin{k}") - r, F.col(f"bin{k}") + r)))
+        home = home.withColumn(f"d{k}", F.explode(F.sequence(-r, r)))
+    half = (F.col("d1") > 0) | ((F.col("d1") == 0) & ((F.col("d2") > 0) | ((F.col("d2") == 0) & (F.col("d3") >= 0))))
+    home = home.where(half)
     home = home.select(
-        "id", "e1", "e2", "e3", "i", "px", "py", "pz", "r", "s1", "s2", "s3", *[f"c{k}" for k in range(9)]
+        "id",
+        *[(F.col(f"bin{k}") + F.col(f"d{k}")).alias(f"e{k}") for k in (1, 2, 3)],
+        ((F.col("d1") == 0) & (F.col("d2") == 0) & (F.col("d3") == 0)).alias("same_bin"),
+        "i", "px", "py", "pz", "r", "s1", "s2", "s3", *[f"c{k}" for k in range(9)],
     )
 
     # Image side: atoms near a face are repeated into neighboring cells.
@@ -279,25 +287,40 @@ def periodic_neighbors(
         F.col("r").alias("rj"), F.col("s1").alias("sj1"), F.col("s2").alias("sj2"), F.col("s3").alias("sj3"),
         "t1", "t2", "t3",
     )
-    pairs = home.join(img, ["id", "e1", "e2", "e3"])
+    pairs = home.join(img, ["id", "e1", "e2", "e3"]).where(~F.col("same_bin") | (F.col("i") < F.col("j")))
     n1 = (F.col("t1") - F.col("sj1") + F.col("s1")).cast("int")
     n2 = (F.col("t2") - F.col("sj2") + F.col("s2")).cast("int")
     n3 = (F.col("t3") - F.col("sj3") + F.col("s3")).cast("int")
-    pairs = pairs.select("id", "i", "j", n1.alias("n1"), n2.alias("n2"), n3.alias("n3"), "px", "py", "pz", "qx", "qy", "qz", "r", "rj", *[f"c{k}" for k in range(9)])
+    pairs = pairs.select(
+        "id", "i", "j", n1.alias("n1"), n2.alias("n2"), n3.alias("n3"),
+        "px", "py", "pz", "qx", "qy", "qz", "r", "rj", *[f"c{k}" for k in range(9)],
+    )
     v1 = (F.col("c0"), F.col("c1"), F.col("c2"))
     v2 = (F.col("c3"), F.col("c4"), F.col("c5"))
     v3 = (F.col("c6"), F.col("c7"), F.col("c8"))
-    shift = V.add(V.add(V.scale(v1, F.col("n1")), V.scale(v2, F.col("n2"))), V.scale(v3, F.col("n3")))
-    dvec = (
-        F.col("qx") + shift[0] - F.col("px"),
-        F.col("qy") + shift[1] - F.col("py"),
-        F.col("qz") + shift[2] - F.col("pz"),
-    )
-    dist = V.norm(dvec)
+    n = (F.col("n1"), F.col("n2"), F.col("n3"))
+    p_i = (F.col("px"), F.col("py"), F.col("pz"))
+    p_j = (F.col("qx"), F.col("qy"), F.col("qz"))
+
+    def distance(a, b, sign):
+        # |b + sign * n . cell - a|, evaluated in the rule's own order.
+        shift = V.add(V.add(V.scale(v1, n[0] * sign), V.scale(v2, n[1] * sign)), V.scale(v3, n[2] * sign))
+        return V.norm((b[0] + shift[0] - a[0], b[1] + shift[1] - a[1], b[2] + shift[2] - a[2]))
+
     cutoff = F.lit(mult) * (F.col("r") + F.col("rj")) + 2.0 * skin
-    edges = pairs.select("id", "i", "j", "n1", "n2", "n3", dist.alias("distance"), cutoff.alias("_cut"))
-    edges = edges.where((F.col("distance") < F.col("_cut")) & ~self_image_cols()).drop("_cut")
-    return edges, skipped
+    both = F.array(
+        F.struct(
+            F.col("i").alias("i"), F.col("j").alias("j"), F.col("n1").alias("n1"), F.col("n2").alias("n2"),
+            F.col("n3").alias("n3"), distance(p_i, p_j, 1).alias("distance"),
+        ),
+        F.struct(
+            F.col("j").alias("i"), F.col("i").alias("j"), (-F.col("n1")).alias("n1"), (-F.col("n2")).alias("n2"),
+            (-F.col("n3")).alias("n3"), distance(p_j, p_i, -1).alias("distance"),
+        ),
+    )
+    edges = pairs.select("id", cutoff.alias("_cut"), F.inline(both))
+    edges = edges.where((F.col("distance") < F.col("_cut")) & ~self_image_cols())
+    return edges.select("id", "i", "j", "n1", "n2", "n3", "distance"), skipped
 
 
 def self_image_cols() -> Column:

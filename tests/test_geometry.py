@@ -35,8 +35,9 @@ def test_known_coordination(spark, elements):
     assert abs(d[1]["gamma"] - 120.0) < 1e-9 and d[2]["cn_mean"] == 6.0 and d[4]["cn_mean"] == 0.0
 
 
-def test_neighbors_match_brute_force(spark, elements):
-    rows = random_rows(seed=1)
+@pytest.mark.parametrize("seed", [1, 3])
+def test_neighbors_match_brute_force(spark, elements, seed):
+    rows = random_rows(seed=seed)
     st, _ = _structures(spark, rows, elements)
     edges, skipped = geometry.periodic_neighbors(st, elements)
     assert skipped.count() == 0
