@@ -24,8 +24,9 @@ DEFAULT_SKIN = 0.3
 
 
 def lookup_map(elements: DataFrame, value: str) -> Column:
-    """A literal map from Z to an element property (the table is bounded)."""
-    rows = bounded_collect(elements.select("Z", value), 100000, "elements")
+    """A literal map from Z to an element property; the element table is a
+    small fixed lookup, and larger tables are refused."""
+    rows = bounded_collect(elements.select("Z", value), 1000, "elements")
     items = []
     for r in sorted(rows, key=lambda r: r["Z"]):
         items += [F.lit(int(r["Z"])), F.lit(r[value]).cast(_value_type(value))]
