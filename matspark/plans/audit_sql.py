@@ -65,3 +65,43 @@ JOIN systems s ON s.unique_id = w.unique_id
 WHERE w.rn = 1
 GROUP BY w.unique_id, w.id, g.versions, g.first_ctime, w.mtime
 """
+
+
+def _table_summary_sql() -> str:
+    """One SELECT per declared column: type name, row count, non-NULL count."""
+    from matspark.sources.tables import DECLARED_SCHEMAS
+
+    parts = []
+    for table, schema in DECLARED_SCHEMAS.items():
+        for pos, f in enumerate(schema.fields):
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, {pos} AS position, "
+                f"'{f.dataType.simpleString()}' AS data_type, count(*) AS row_count, count(\"{f.name}\") AS non_null "
+                f"FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_SUMMARY_SQL = _table_summary_sql()
+
+# Requests by outcome: 'usage' for no words, an odd number of words or a
+# missing name; 'bad_number' when a value is not a decimal number; late
+# when submitted more than an hour before arrival.
+STREAM_REQUEST_VALIDATION_SQL = r"""
+WITH parsed AS (
+  SELECT request_id, received_at, submitted_at,
+         len(args) AS n,
+         list_transform(range(1, len(args) // 2 + 1), lambda i: args[2 * i - 1]) AS names,
+         list_transform(range(1, len(args) // 2 + 1), lambda i: args[2 * i]) AS vals
+  FROM requests),
+outcomes AS (
+  SELECT request_id,
+         CASE WHEN n = 0 OR n % 2 = 1 OR list_bool_or(list_transform(names, lambda x: x IS NULL)) THEN 'usage'
+              WHEN list_bool_or(list_transform(vals, lambda v: v IS NULL OR NOT regexp_full_match(v, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')))
+                THEN 'bad_number'
+              ELSE 'valid' END AS outcome,
+         coalesce(submitted_at < received_at - INTERVAL 1 HOUR, false) AS late
+  FROM parsed)
+SELECT outcome, count(*) AS requests, count(*) FILTER (WHERE late) AS late_requests
+FROM outcomes GROUP BY outcome
+"""

@@ -107,7 +107,9 @@ DROP_SPARSE_COLUMNS_SQL = "WITH " + FEATURE_CELLS_CTE + """
 SELECT source, feature, fraction, fraction > 0.5 AS dropped FROM mf
 """
 
-COLUMN_MEDIANS_SQL = "WITH " + FEATURE_CELLS_CTE + """
+# Kept numeric features (missing in at most half of the materials) and the
+# exact median of their present values: the middle one, or the mean of the two.
+KEPT_MEDIANS_CTE = FEATURE_CELLS_CTE + """
 , mf AS (
   SELECT source, feature,
          CAST(count(*) FILTER (WHERE num_value IS NULL AND text_value IS NULL) AS DOUBLE) / count(*) AS fraction
@@ -123,10 +125,19 @@ med AS (
   SELECT source, feature, max(n) AS present,
          (max(x) FILTER (WHERE pos = (n - 1) // 2) + max(x) FILTER (WHERE pos = n // 2)) / 2 AS median
   FROM vals GROUP BY source, feature)
+"""
+
+COLUMN_MEDIANS_SQL = "WITH " + KEPT_MEDIANS_CTE + """
 SELECT k.source, k.feature, coalesce(m.present, 0) AS present, m.median
 FROM kept k LEFT JOIN med m ON m.source = k.source AND m.feature = k.feature
 """
 
+IMPUTE_MEDIANS_SQL = "WITH " + KEPT_MEDIANS_CTE + """
+SELECT c.id, k.source, k.feature, coalesce(c.num_value, m.median) AS value, c.num_value IS NULL AS imputed
+FROM kept k JOIN cells c ON c.source = k.source AND c.feature = k.feature
+LEFT JOIN med m ON m.source = k.source AND m.feature = k.feature
+"""
+
 MATERIALS_WITH_PROPERTY_SQL = """
 SELECT id, count(*) AS rows FROM number_key_values
 WHERE key = 'gap_gw' AND id IN (SELECT id FROM systems) GROUP BY id
@@ -164,3 +175,18 @@ SELECT source, id, key, rows, distinct_values,
        CASE WHEN distinct_values <= 1 THEN 'repeat' ELSE 'conflict' END AS kind
 FROM (SELECT * FROM n UNION ALL SELECT * FROM t)
 """
+
+CATEGORY_LEVELS_SQL = "WITH " + FEATURE_CELLS_CTE + """
+, mf AS (
+  SELECT source, feature,
+         CAST(count(*) FILTER (WHERE num_value IS NULL AND text_value IS NULL) AS DOUBLE) / count(*) AS fraction
+  FROM cells GROUP BY source, feature),
+kept AS (SELECT feature FROM mf WHERE fraction <= 0.5 AND source = 'text'),
+lv AS (
+  SELECT c.feature, c.text_value AS level, count(*) AS materials
+  FROM cells c JOIN kept k ON k.feature = c.feature WHERE c.source = 'text'
+  GROUP BY c.feature, c.text_value),
+nl AS (SELECT feature, count(level) AS feature_levels FROM lv GROUP BY feature)
+SELECT lv.feature, lv.level, lv.materials, nl.feature_levels, nl.feature_levels <= 100 AS encodable
+FROM lv JOIN nl ON nl.feature = lv.feature
+"""
