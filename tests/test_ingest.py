@@ -49,3 +49,37 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
     header = spark.read.text(path).first()["value"]
     assert header.split(",")[0] == "id"
+
+
+def test_load_features_falls_back_in_order(spark, scratch):
+    import pytest
+
+    from matspark.plans.ingest import load_features
+
+    df = spark.createDataFrame([(1, 2.0), (2, 3.0)], "id long, gap double")
+    full = scratch + "/full"
+    csv = scratch + "/csv"
+    df.write.parquet(full)
+    write_features_csv(df, csv)
+    name, got = load_features(spark, [("clean", scratch + "/missing", "parquet"), ("full", full, "parquet"), ("csv", csv, "csv")])
+    assert name == "full" and got.count() == 2
+    name, got = load_features(spark, [("clean", scratch + "/missing", "parquet"), ("csv", csv, "csv")])
+    assert name == "csv" and got.columns == ["id", "gap"] and dict(got.dtypes)["gap"] == "double"
+    with pytest.raises(FileNotFoundError) as e:
+        load_features(spark, [("clean", scratch + "/a", "parquet"), ("full", scratch + "/b", "parquet")])
+    assert "clean" in str(e.value) and "full" in str(e.value)
+
+
+def test_ingest_report(spark, data_root):
+    import os
+
+    from matspark.plans.ingest import ingest_materials_db
+
+    data = os.path.join(data_root, "odd")
+    rep = {r["table_name"]: r for r in ingest_materials_db(spark, data).collect()}
+    for t in ("systems", "number_key_values", "text_key_values", "species"):
+        raw = spark.read.parquet(os.path.join(data, f"{t}.parquet"))
+        assert rep[t]["rows_read"] == raw.count() == rep[t]["rows_written"]
+        assert rep[t]["distinct_ids"] == raw.select("id").distinct().where("id is not null").count()
+    nan_values = spark.read.parquet(os.path.join(data, "number_key_values.parquet")).where(F.isnan("value")).count()
+    assert rep["number_key_values"]["nan_to_null"] == nan_values
