@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql.types import DoubleType, LongType, StructField
 
 PARAM_SCHEMA = (
     "id long, det double, "
@@ -87,6 +88,28 @@ def search_params(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out)[cols]
 
 
-def map_search_params(batches):
-    for pdf in batches:
-        yield search_params(pdf)
+PARAM_COLUMNS = PARAM_SCHEMA.split(", ")[1:]
+
+PARAM_FIELDS = [
+    StructField(c.split()[0], DoubleType() if c.split()[1] == "double" else LongType()) for c in PARAM_COLUMNS
+]
+
+
+def append_search_params(batches):
+    """Arrow batches of structure rows with the parameters appended.
+
+    Reads the cell and periodicity columns as NumPy arrays and passes every
+    other column (atoms included) through unchanged.
+    """
+    import pyarrow as pa
+
+    names = [c.split()[0] for c in PARAM_COLUMNS]
+    for b in batches:
+        cols = ["id"] + [f"c{k}" for k in range(9)] + ["p1", "p2", "p3", "maxcut"]
+        pdf = pd.DataFrame({c: b.column(c).to_numpy(zero_copy_only=False) for c in cols})
+        pdf["maxcut"] = pdf["maxcut"].fillna(0.0)
+        for c in ("p1", "p2", "p3"):
+            pdf[c] = pdf[c].fillna(False).astype(bool)
+        out = search_params(pdf)
+        arrays = list(b.columns) + [pa.array(out[n].to_numpy()) for n in names]
+        yield pa.RecordBatch.from_arrays(arrays, names=list(b.schema.names) + names)

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matspark.functions import vectors as V
 from matspark.functions.blobs import decode_columns
-from matspark.functions.lattice_params import PARAM_SCHEMA, map_search_params
+from matspark.functions.lattice_params import PARAM_FIELDS, append_search_params
 from matspark.operators.joins import bounded_collect
 
 DEFAULT_MULT = 1.1
@@ -205,9 +206,9 @@ def neighbor_setup(structures: DataFrame, elements: DataFrame, mult: float, skin
             | (F.abs(a["px"]) == float("inf")) | (F.abs(a["py"]) == float("inf")) | (F.abs(a["pz"]) == float("inf")),
         ).alias("_bad_pos"),
     )
-    cell_cols = s.select("id", *[f"c{k}" for k in range(9)], "p1", "p2", "p3", F.coalesce("maxcut", F.lit(0.0)).alias("maxcut"))
-    params = cell_cols.mapInPandas(map_search_params, PARAM_SCHEMA)
-    s = s.join(params, "id")
+    # Parameters are appended batch by batch, the atoms passing through.
+    out_schema = T.StructType(s.schema.fields + PARAM_FIELDS)
+    s = s.mapInArrow(append_search_params, out_schema)
     degenerate = F.isnan("det") | (F.abs("det") < 1e-12) | F.isnan("h1") | F.isnan("h2") | F.isnan("h3")
     reason = (
         F.when(F.col("_no_radius"), F.lit("missing_radius"))
