@@ -403,3 +403,23 @@ def recommendation_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prompt text of every answered request, the input of a summarizing chat model."""
     parsed = R.parse_requests(Tables(spark, data_dir).requests)
     return prompt_table(recommend_materials(spark, data_dir), parsed)
+
+
+def composition_outliers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k held-out materials whose predicted composition is furthest from
+    their actual one (sum of absolute fraction errors), with the element that
+    contributes most; a report for spotting unusual or mislabelled records."""
+    from pyspark.sql import Window
+
+    pred = predict_composition(spark, data_dir).withColumn("err", F.abs(F.col("predicted") - F.col("actual")))
+    per = pred.groupBy("id").agg(
+        F.sum("err").alias("total_error"),
+        F.max_by("element", F.struct("err", F.col("element"))).alias("worst_element"),
+        F.max("err").alias("worst_error"),
+    )
+    order = [F.desc_nulls_last("total_error"), F.asc("id")]
+    top = per.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "id", "total_error", "worst_element", "worst_error",
+    )
