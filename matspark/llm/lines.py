@@ -65,6 +65,9 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     suspects = texts.select(order.alias("first"), "s.line_a", "s.line_b", F.explode(F.array(F.split("s.line", WORDS))).alias("words"))
 
     variants = written(suspects.select("first", *LINE, F.inline(_without_each_word(F.col("words"), F.size("words")))), "line-variants")
+    # most variants belong to one line only
+    common = variants.groupBy("variant").count().where("count > 1").select("variant")
+    variants = written(variants.join(common, "variant", "left_semi"), "common-variants")
     # lines that share a variant at one place differ in that word only
     slots = variants.groupBy("variant", "place").agg(F.min("first").alias("earliest"), F.count("*").alias("n"))
     swapped = variants.where("place > 0").join(slots.where("place > 0 and n > 1"), ["variant", "place"])
