@@ -129,7 +129,7 @@ def drop_repeated_lines(
     distinct = written(keyed.groupBy(*LINE).agg(F.min("first").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")), "lines")
 
     near = _near_repeats(texts, distinct).withColumn("near", F.lit(True))
-    marked = distinct.select(*LINE, "first", "copies").join(near, LINE, "left").where("near or copies > 1")
+    marked = written(distinct.select(*LINE, "first", "copies").join(near, LINE, "left").where("near or copies > 1"), "repeated-lines")
     repeats = lines.select("doc_id", "text_key", "pos", *LINE).join(marked, LINE).where(F.col("near").isNotNull() | (F.struct("doc_id", "text_key", "pos") != F.col("first")))
     removed = repeats.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("pos")).alias("removed"))
 
