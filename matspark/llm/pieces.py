@@ -9,21 +9,24 @@ word that begins with it.
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from matspark.session import ship_package
 
 MARK = "▁"
-#: A word with the marks for the spaces before it.
-WORD = re.compile(f"{MARK}+[^{MARK}]*")
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 #: Words whose pieces a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+#: Texts that are encoded or decoded in one go.
+TEXTS_AT_ONCE = 500
 UNKNOWN_PENALTY = 10.0
 
 
@@ -49,13 +52,17 @@ class PieceModel:
             else:
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
                 self.output.append(piece.replace(MARK, " ").encode())
-        self.longest = max(map(len, self.ids))
+        #: Every ending of a piece, with the score of those that are pieces themselves.
+        self.endings = {p[i:]: self.scores.get(p[i:]) for p in self.ids for i in range(len(p))}
         self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
         self.known: dict[str, bytes] = {}
+        # a word has the marks of the spaces before it; a character that no longer piece holds stands alone
+        inner = "".join(map(re.escape, sorted({c for p in self.ids if len(p) > 1 for c in p} - {MARK})))
+        self.word = re.compile(f"{MARK}+[{inner}]*|[{inner}]+|[^{inner}{MARK}]")
 
     def cut(self, words: list[str]) -> dict[str, list[int]]:
         """The piece ids of each word; ``words`` must be sorted."""
-        scores, longest = self.scores, self.longest
+        scores, endings = self.scores, self.endings.get
         best, start, found, last = [0.0], [0], {}, ""
         for word in words:
             shared = 0
@@ -65,12 +72,15 @@ class PieceModel:
                 shared += 1
             del best[shared + 1 :], start[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                # a character that is no piece can still be given as bytes
+                # back from the end, as long as some piece ends in what has been read
                 top, at = float("-inf"), end - 1
-                for s in range(max(0, end - longest), end):
-                    score = scores.get(word[s:end])
-                    if score is not None and best[s] + score > top:
+                for s in range(end - 1, -1, -1):
+                    score = endings(word[s:end], False)
+                    if score is False:
+                        break
+                    if score is not None and best[s] + score >= top:
                         top, at = best[s] + score, s
+                # a character that is no piece can still be given as bytes
                 if word[end - 1] not in scores and best[end - 1] + self.unknown > top:
                     top, at = best[end - 1] + self.unknown, end - 1
                 best.append(top)
@@ -87,11 +97,11 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         # a space, and the start of a text, become marks
-        words = [WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        words = [self.word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = sorted({w for ws in words for w in ws}.difference(self.known))
-        self.known.update((w, np.array(ids, np.int32).tobytes()) for w, ids in self.cut(new).items())
+        self.known.update((w, array("i", ids).tobytes()) for w, ids in self.cut(new).items())
         return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), np.int32) for ws in words]
 
     def decode(self, ids: list[int]) -> str:
@@ -103,28 +113,23 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encoded(text: Column, model: str) -> Column:
-    """The piece ids of each text."""
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        pieces, found = piece_model(model), []
-        for start in range(0, len(texts), 1000):
-            found += pieces.encode([t or "" for t in texts.slice(start, 1000).to_pylist()])
-        return pa.array(found, pa.list_(pa.int32()))
-
-    return encode.asNondeterministic()(text)
-
-
-def decoded(ids: Column, model: str) -> Column:
-    """The text of each list of piece ids; a missing list gives the empty text."""
+def _with_column(docs: DataFrame, column: str, into: str, kind: DataType, work: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Add ``into``, or replace it, with what ``work`` makes of ``column``."""
+    ship_package(docs.sparkSession)
+    kept = [c for c in docs.columns if c.lower() != into.lower()]
+    # the column goes first and under a name of its own, whatever the others are called
+    rows = docs.select(docs[f"`{column}`"].alias("__in"), *[docs[f"`{c}`"] for c in kept])
+    schema = StructType([StructField(into, kind), *rows.schema.fields[1:]])
 
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        pieces = piece_model(model)
-        return pa.array([pieces.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(start, TEXTS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([work(some.column(0)), *some.columns[1:]], [into, *some.schema.names[1:]])
 
-    return decode(ids)
+    done = rows.mapInArrow(add, schema)
+    order = docs.columns if into in docs.columns else [*kept, into]
+    return done.select(*[F.col(f"`{c}`") for c in order])
 
 
 def encode_texts(docs: DataFrame, model: str, text: str = "text", into: str = "pieces") -> DataFrame:
@@ -132,13 +137,24 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", into: str = "p
 
     A missing or empty text has no pieces. Characters that the model lacks are
     given as bytes, so decoding returns each text unchanged, except that a
-    space mark in it (U+2581) comes back as a space. All rows are kept.
+    space mark in it (U+2581) comes back as a space. All rows are kept; an
+    existing column ``into`` is replaced.
     """
-    ship_package(docs.sparkSession)
-    return docs.withColumn(into, encoded(docs[f"`{text}`"], model))
 
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.array(piece_model(model).encode([t or "" for t in texts.to_pylist()]), pa.list_(pa.int32()))
+
+    return _with_column(docs, text, into, ArrayType(IntegerType()), encode)
+
+
+def decode_texts(encoded: DataFrame, model: str, pieces: str = "pieces", into: str = "text") -> DataFrame:
+    """Add the column ``into`` with the text that ``pieces`` stand for.
+
+    A missing list gives the empty text.
+    """
+
+    def decode(lists: pa.Array) -> pa.Array:
+        decode_one = piece_model(model).decode
+        return pa.array([decode_one(x or ()) for x in lists.to_pylist()], pa.string())
 
-def decode_texts(encoded_docs: DataFrame, model: str, pieces: str = "pieces", into: str = "text") -> DataFrame:
-    """Add the column ``into`` with the text that ``pieces`` stand for."""
-    ship_package(encoded_docs.sparkSession)
-    return encoded_docs.withColumn(into, decoded(encoded_docs[f"`{pieces}`"], model))
+    return _with_column(encoded, pieces, into, StringType(), decode)
