@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def col_ref(name: str) -> Column:
@@ -18,13 +17,6 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def is_missing(c: Column, data_type: T.DataType) -> Column:
-    """True for NULL, and for NaN in floating columns."""
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
-
-
 def normalize_zero(c: Column) -> Column:
     """Turn -0.0 into 0.0 so that equal values hash alike."""
     return c + F.lit(0.0)

@@ -57,19 +57,5 @@ def angle_degrees(u: Vec, v: Vec) -> Column:
     return F.when((nu == 0) | (nv == 0), F.lit(None).cast("double")).otherwise(F.degrees(F.acos(cosv)))
 
 
-def when_vec(cases: list[tuple[Column, Vec]], default: Vec) -> Vec:
-    out = []
-    for k in range(3):
-        expr = None
-        for cond, v in cases:
-            expr = F.when(cond, v[k]) if expr is None else expr.when(cond, v[k])
-        out.append(expr.otherwise(default[k]) if expr is not None else default[k])
-    return tuple(out)
-
-
-def struct_of(u: Vec, prefix: str) -> list[Column]:
-    return [u[0].alias(prefix + "x"), u[1].alias(prefix + "y"), u[2].alias(prefix + "z")]
-
-
 def cols(prefix: str) -> Vec:
     return (F.col(prefix + "x"), F.col(prefix + "y"), F.col(prefix + "z"))

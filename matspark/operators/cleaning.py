@@ -100,9 +100,6 @@ class CleanState:
     indicators: list[Indicator]
     refused: list[str] = field(default_factory=list)
 
-    def output_columns(self) -> list[str]:
-        return ["id"] + [c.column_name for c in self.numeric] + [i.name for i in self.indicators]
-
 
 def plan_indicators(
     text: list[FeatureColumn], levels: DataFrame, taken: list[str], max_levels: int = 100

@@ -375,9 +375,15 @@ def consistency_checks(systems: DataFrame, species: DataFrame, elements: DataFra
     row per (id, check) that fails, with the stored and computed numbers.
     """
     null_d = F.lit(None).cast("double")
-    tagged = systems.select("id", "natoms", "volume", "mass", "pbc", blob_problem().alias("_reason"))
+    entries = {"numbers": 4, "positions": 24, "masses": 8}
+    reason = F.col("_reason")
+    found = F.when(reason == "cell_length", F.octet_length("cell").cast("double"))
+    for name, size in entries.items():
+        found = found.when(reason == f"{name}_length", F.octet_length(name) / size)
+    tagged = systems.withColumn("_reason", blob_problem())
     blob = tagged.where(F.col("_reason").isNotNull()).select(
-        "id", F.lit("blob_length").alias("check"), F.col("natoms").cast("double").alias("stored"), null_d.alias("computed")
+        "id", F.lit("blob_length").alias("check"),
+        F.when(reason == "cell_length", F.lit(72.0)).otherwise(F.col("natoms").cast("double")).alias("stored"), found.alias("computed"),
     )
     structures, _ = decode_structures(systems, elements)
     flat = F.flatten("cell")

@@ -103,8 +103,7 @@ def key_value_conflicts(number_kv: DataFrame, text_kv: DataFrame) -> DataFrame:
 
 def distinct_keys(kv: DataFrame, max_keys: int = 10000) -> list[str]:
     """All distinct key strings, sorted by code point, with a size guard."""
-    rows = kv.select("key").distinct().limit(max_keys + 1).collect()
-    keys = [r["key"] for r in rows if r["key"] is not None]
+    keys = [r["key"] for r in kv.select("key").where("key is not null").distinct().limit(max_keys + 1).collect()]
     if len(keys) > max_keys:
         raise ValueError(f"more than {max_keys} distinct keys; refusing to pivot")
     return sorted(keys, key=_code_point_key)

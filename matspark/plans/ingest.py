@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +16,10 @@ from matspark.sources.tables import DATABASE_TABLES, read_table
 
 # Quotes are doubled inside quoted values, records may span lines, NULL is
 # written as \N and the empty string as "", so both read back as written.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\\N"}
+CSV_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 
 
@@ -32,10 +37,11 @@ def ingest_materials_db(spark: SparkSession, data_dir: str, tables=DATABASE_TABL
         path = f"{base}/{name}"
         write_parquet(cleaned, path + "_staged")
         staged = spark.read.parquet(path + "_staged")
-        stats = staged.agg(F.count(F.lit(1)).alias("rows"), F.sum("_nan").alias("nan"), F.count_distinct("id").alias("ids")).collect()[0]
+        rows_read = df.count()
+        stats = staged.agg(F.sum("_nan").alias("nan"), F.count_distinct("id").alias("ids")).collect()[0]
         write_parquet(staged.drop("_nan"), path)
         written = spark.read.parquet(path).count()
-        report.append((name, int(stats["rows"]), int(written), int(stats["nan"] or 0), int(stats["ids"])))
+        report.append((name, rows_read, int(written), int(stats["nan"] or 0), int(stats["ids"])))
     schema = "table_name string, rows_read bigint, rows_written bigint, nan_to_null bigint, distinct_ids bigint"
     write_parquet(spark.createDataFrame(report, schema).coalesce(1), base + "/_report")
     return spark.read.parquet(base + "/_report")
@@ -51,15 +57,25 @@ def ingest_json_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_features_csv(wide: DataFrame, path: str) -> None:
-    """CSV with a header, id first; quotes doubled so any text survives."""
+    """CSV with a header, id first; quotes doubled so any text survives.
+
+    A text that begins with a backslash gets another one, so that the text
+    ``\\N`` is not taken for NULL.
+    """
+    wide = _texts(wide, lambda c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(c))
     wide.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to every text column."""
+    is_text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[change(F.col(f"`{c}`")).alias(c) if c in is_text else F.col(f"`{c}`") for c in df.columns])
+
+
 def read_features_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read.options(**CSV_OPTIONS)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return _texts(reader.csv(path), lambda c: F.when(F.startswith(c, F.lit("\\")), F.substr(c, F.lit(2))).otherwise(c))
 
 
 def export_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from matspark.sources.tables import Tables
 
 TREES = 100
 SEED = 42
-MAX_DEPTH = 5
+MAX_DEPTH = 6
 SUBSET = "onethird"
 TEST_SIZE = 0.2
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matspark.session import code_tag, input_tag, ship_package, work_dir
+from matspark.session import code_tag, input_tag, location_tag, ship_package, work_dir
 
 RAW_TABLES = ("systems", "number_key_values", "text_key_values", "species", "elements", "requests")
 
@@ -31,7 +31,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 def stage_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for one stage's outputs, specific to the input folder."""
     ship_package(spark)
-    return work_dir(spark, "runs", f"{input_tag(data_dir, RAW_TABLES)}-{code_tag()}", *parts)
+    return work_dir(spark, "runs", f"{input_tag(spark, data_dir, RAW_TABLES)}-{code_tag()}", *parts)
+
+
+def stream_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Folder for the checkpoint and output of a stream over the tables in ``data_dir``.
+
+    It depends on the job and the place of the tables only, so a stream goes on
+    where it stopped when new files arrive.
+    """
+    ship_package(spark)
+    return work_dir(spark, "streams", location_tag(spark, data_dir), job)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -49,9 +59,3 @@ def stored(
     if not (reuse and exists(spark, path + "/_SUCCESS")):
         write_parquet(build(), path)
     return spark.read.parquet(path)
-
-
-def write_json_rows(spark: SparkSession, rows: list[dict], path: str, schema=None) -> None:
-    """Write a small manifest (fitted state such as keys or medians)."""
-    df = spark.createDataFrame(rows, schema) if rows else spark.createDataFrame([], schema)
-    df.coalesce(1).write.mode("overwrite").json(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matspark.operators import features
@@ -36,7 +36,12 @@ def latest_versions(systems: DataFrame) -> DataFrame:
 def upsert_materials(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Merge incoming records into a materials table keyed by unique_id,
     keeping each unique_id's latest record."""
-    rows = incoming if existing is None else existing.unionByName(incoming).dropDuplicates(["id"])
+    rows = incoming
+    if existing is not None:
+        # an id that returns replaces its older copy
+        latest = Window.partitionBy("id").orderBy(F.desc_nulls_last("mtime"), F.desc("_new"))
+        both = existing.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
+        rows = both.withColumn("_nth", F.row_number().over(latest)).where("_nth = 1").drop("_nth", "_new")
     win = latest_versions(rows).select(F.col("current_id").alias("id"))
     return rows.join(win, "id", "left_semi")
 

@@ -13,6 +13,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -92,20 +93,37 @@ def code_tag() -> str:
     return _CODE_TAG[0]
 
 
-def input_tag(data_dir: str, names: tuple[str, ...] = ()) -> str:
-    """A short stable tag of an input folder and the files read from it.
+def location_tag(spark: SparkSession, path: str) -> str:
+    """A short stable tag of a folder's full address, whatever file system it is on."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    full = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    return hashlib.sha1(full.encode()).hexdigest()[:12]
 
-    Written tables are stored under this tag so that outputs built from one
-    input are never mixed with another input's outputs.
+
+def input_tag(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ()) -> str:
+    """A short stable tag of an input folder and the data files read from it.
+
+    Written tables are stored under this tag. It covers the name, length and
+    modification time of every file of every table, on any file system, so
+    outputs built from older files are never taken for those of newer ones.
     """
-    h = hashlib.sha1(os.path.abspath(data_dir).encode())
+    h = hashlib.sha1(location_tag(spark, data_dir).encode())
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     for name in sorted(names):
-        p = os.path.join(data_dir, f"{name}.parquet")
-        try:
-            st = os.stat(p)
-            h.update(f"{name}:{st.st_size}:{int(st.st_mtime)}".encode())
-        except OSError:
+        table = f"{data_dir.rstrip('/')}/{name}.parquet"
+        path = jvm.org.apache.hadoop.fs.Path(table)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
             h.update(f"{name}:absent".encode())
+            continue
+        status = fs.getFileStatus(path)
+        if status.isDirectory():
+            # many part files are listed by Spark; their content isn't read
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table)
+            found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+            h.update(f"{name}:{found[0]}:{found[1]}".encode())
+        else:
+            h.update(f"{name}:{status.getLen()}:{status.getModificationTime()}".encode())
     return h.hexdigest()[:12]
 
 
@@ -115,9 +133,9 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per context.
 
-    Zips the package into the shared work folder and adds it with
-    ``addPyFile``, as ``--py-files`` would. Harmless where the package is
-    installed on the executors already.
+    Zips the package and adds it with ``addPyFile``, as ``--py-files`` would;
+    Spark then sends the file to every executor. Harmless where the package is
+    installed there already.
     """
     import zipfile
 
@@ -128,10 +146,7 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    target = _strip_scheme(work_dir(spark, "code", key))
-    if "://" in target:
-        return
-    zpath = os.path.join(target, "matspark.zip")
+    zpath = os.path.join(tempfile.mkdtemp(prefix="matspark-code-"), "matspark.zip")
     with zipfile.ZipFile(zpath, "w") as zf:
         for dirpath, _dirs, files in os.walk(pkg_dir):
             for f in files:

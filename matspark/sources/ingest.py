@@ -24,7 +24,7 @@ def nan_to_null_columns(df: DataFrame) -> tuple[DataFrame, F.Column]:
     return df.select(*cols, F.coalesce(count, F.lit(0)).alias("_nan")), count
 
 
-JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def json_properties(systems: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +35,11 @@ def json_properties(systems: DataFrame) -> tuple[DataFrame, DataFrame]:
     booleans 1 or 0. Documents that are not JSON objects are quarantined.
     If a member name repeats, the last occurrence counts.
     """
-    parsed = systems.select("id", F.from_json("key_value_pairs", "map<string,variant>", JSON_OPTIONS).alias("m"))
+    # inside a list, text behind the object is an error rather than ignored
+    listed = F.from_json(F.concat(F.lit("["), "key_value_pairs", F.lit("]")), "array<map<string,variant>>", JSON_OPTIONS)
+    whole = F.rlike("key_value_pairs", F.lit(r"^\s*\{[\s\S]*\}\s*$"))
+    parsed = systems.select("id", whole.alias("whole"), listed.alias("l"))
+    parsed = parsed.select("id", F.when(F.col("whole") & (F.size("l") == 1), F.get("l", F.lit(0))).alias("m"))
     bad = parsed.where(F.col("m").isNull()).select("id", F.lit("not_a_json_object").alias("reason"))
     entries = F.map_entries("m")
     keys = F.map_keys("m")

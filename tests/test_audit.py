@@ -37,7 +37,7 @@ def test_preview_orders_by_key_then_columns(spark):
     df = spark.createDataFrame([(2, "b"), (1, None), (1, "a"), (3, "c"), (4, "d"), (5, "e"), (0, "z")], "id long, s string")
     r = profile.preview("t", df, "id", 5).orderBy("rank").collect()
     assert [x["first_key"] for x in r] == [0, 1, 1, 2, 3]
-    assert '"s":"a"' in r[1]["row_json"] and r[2]["row_json"] == '{"id":1}'
+    assert '"s":"a"' in r[1]["row_json"] and r[2]["row_json"] == '{"id":1,"s":null}'
 
 
 def test_key_value_profile_duplicates_and_nan(spark):

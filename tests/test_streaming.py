@@ -94,3 +94,24 @@ def test_streams_equal_batch_jobs(spark, data_root):
         k = "valid" if r["valid"] else r["error"]
         want[k] = want.get(k, 0) + 1
     assert counts == want
+
+
+def test_stream_reads_a_table_of_several_files_and_goes_on(spark, scratch):
+    table = scratch + "/tables/requests.parquet"
+    _requests(spark, 40).repartition(3).write.parquet(table)
+    count = lambda: sum(r["requests"] for r in jobs.stream_request_validation(spark, scratch + "/tables").collect())
+    assert count() == 40
+    _requests(spark, 20, 40).write.mode("append").parquet(table)
+    assert count() == 60 and count() == 60
+
+
+def test_changed_files_change_the_stage(spark, scratch):
+    from matspark.session import input_tag
+
+    table = scratch + "/tables/requests.parquet"
+    tag = lambda: input_tag(spark, scratch + "/tables", ("requests", "species"))
+    tags = [tag()]
+    for start in (0, 10):
+        _requests(spark, 10, start).write.mode("append").parquet(table)
+        tags += [tag()]
+    assert len(set(tags)) == 3 and tag() == tags[-1]
