@@ -21,7 +21,8 @@ from matspark.session import ship_package
 GAPS = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
 #: Words that go through one suffix array together; a longer text gets its own.
-WORDS_AT_ONCE = 400_000
+WORDS_AT_ONCE = 200_000
+TEXTS_AT_ONCE = 400
 
 STATS = pa.struct(
     [
@@ -173,8 +174,9 @@ def repetition_stats(text: Column, passage_words: int = 10) -> Column:
 
     @F.arrow_udf(STATS_DDL)
     def stats(texts: pa.Array) -> pa.Array:
-        found = text_stats(texts.to_pylist(), passage_words)
-        return pa.StructArray.from_arrays([pa.array(found[f.name]) for f in STATS], fields=list(STATS))
+        # a few texts at a time: split into words they take many times their size
+        parts = [text_stats(texts.slice(i, TEXTS_AT_ONCE).to_pylist(), passage_words) for i in range(0, max(len(texts), 1), TEXTS_AT_ONCE)]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([p[f.name] for p in parts])) for f in STATS], fields=list(STATS))
 
     return stats.asNondeterministic()(text)
 
