@@ -12,9 +12,11 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
@@ -28,6 +30,8 @@ REMEMBERED = 300_000
 #: Texts that are encoded or decoded in one go.
 TEXTS_AT_ONCE = 500
 UNKNOWN_PENALTY = 10.0
+#: Stands for a missing id: the last, empty entry of a model's output.
+NO_PIECE = -1
 
 
 class PieceModel:
@@ -52,6 +56,7 @@ class PieceModel:
             else:
                 self.ids[piece], self.scores[piece] = i, model.get_score(i)
                 self.output.append(piece.replace(MARK, " ").encode())
+        self.output.append(b"")  # at NO_PIECE
         #: Every ending of a piece, with the score of those that are pieces themselves.
         self.endings = {p[i:]: self.scores.get(p[i:]) for p in self.ids for i in range(len(p))}
         self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
@@ -150,11 +155,15 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", into: str = "p
 def decode_texts(encoded: DataFrame, model: str, pieces: str = "pieces", into: str = "text") -> DataFrame:
     """Add the column ``into`` with the text that ``pieces`` stand for.
 
-    A missing list gives the empty text.
+    A missing list gives the empty text, and a missing id adds nothing.
     """
 
     def decode(lists: pa.Array) -> pa.Array:
         decode_one = piece_model(model).decode
-        return pa.array([decode_one(x or ()) for x in lists.to_pylist()], pa.string())
+        # one flat list of ids for all texts; turning each text's list into Python objects takes four times as long
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_pylist()
+        ids = pc.fill_null(lists.flatten(), NO_PIECE).to_numpy().tolist()
+        ends = list(accumulate(lengths))
+        return pa.array([decode_one(ids[end - n : end]) for n, end in zip(lengths, ends)], pa.string())
 
     return _with_column(encoded, pieces, into, StringType(), decode)

@@ -54,3 +54,9 @@ def test_round_trip_of_odd_rows(spark, path):
     back = decode_texts(encode_texts(docs, path), path, into="decoded").collect()
     assert all(r.decoded == (r.text or "") for r in back) and len(back) == 9
     assert encode_texts(docs.limit(0), path).count() == 0
+
+
+def test_decoding_passes_over_missing_lists_and_ids(spark, path):
+    ids = piece_model(path).encode(["one word"])[0].tolist()
+    rows = spark.createDataFrame([(1, None), (2, [ids[0], None, *ids[1:]]), (3, []), (4, ids)], "doc_id long, pieces array<int>")
+    assert {r.doc_id: r.text for r in decode_texts(rows.coalesce(1), path).collect()} == {1: "", 2: "one word", 3: "", 4: "one word"}
