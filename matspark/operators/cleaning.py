@@ -58,8 +58,6 @@ def category_levels(wide: DataFrame, text: list[FeatureColumn], max_levels: int
     NULL cells form one row with level NULL; ``feature_levels`` counts the
     non-NULL levels, and a column is encodable with at most ``max_levels``.
     """
-    from pyspark.sql import Window
-
     if not text:
         return wide.sparkSession.createDataFrame(
             [], "feature string, column_name string, level string, materials bigint, feature_levels bigint, encodable boolean"
@@ -72,14 +70,16 @@ def category_levels(wide: DataFrame, text: list[FeatureColumn], max_levels: int
     )
     long = wide.select(F.inline(structs))
     counts = long.groupBy("feature", "column_name", "level").agg(F.count(F.lit(1)).alias("materials"))
-    n_levels = F.count("level").over(Window.partitionBy("column_name"))
-    return counts.select(
+    # One row per text column; a column of identifiers has as many levels as
+    # there are materials, too many to count within one task's window.
+    totals = counts.groupBy("column_name").agg(F.count("level").alias("feature_levels"))
+    return counts.join(F.broadcast(totals), "column_name").select(
         "feature",
         "column_name",
         "level",
         "materials",
-        n_levels.alias("feature_levels"),
-        (n_levels <= max_levels).alias("encodable"),
+        "feature_levels",
+        (F.col("feature_levels") <= max_levels).alias("encodable"),
     )
 
 

@@ -5,12 +5,12 @@ a whole column in one task does not scale, and ``percentile`` keeps every
 distinct value of a group in one aggregation buffer. Instead, an
 approximate quantile sketch brackets the wanted ranks (its rank error is
 bounded by ``n / accuracy``), one pass counts the values below and inside
-the bracket, and only the bracketed values are sorted, per group.
+the bracket, and only the distinct bracketed values are sorted, per group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
@@ -77,19 +77,26 @@ def exact_quantile_ranks(
     inside = v.join(F.broadcast(bounds), "_g").where(
         F.col("_lo").isNull() | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     )
-    order = [F.col("_v")] + ([F.col("_t")] if tiebreak else [])
-    w = Window.partitionBy("_g").orderBy(*order)
-    ranked = inside.withColumn("_pos", F.col("_below") + F.row_number().over(w) - 1)
-    picked = ranked.where((F.col("_pos") == F.col("_r_lo")) | (F.col("_pos") == F.col("_r_hi")))
+    # Equal values become one row with a count before they are ordered, so a
+    # value that most rows share does not bring those rows into one task.
+    order = ["_v"] + (["_t"] if tiebreak else [])
+    distinct = inside.groupBy("_g", "n", "_r_lo", "_r_hi", "_below", *order).agg(F.count(F.lit(1)).alias("_rows"))
+    w = Window.partitionBy("_g").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = distinct.withColumn("_end", F.col("_below") + F.sum("_rows").over(w))
+
+    def holds(rank: str) -> Column:
+        return (F.col(rank) < F.col("_end")) & (F.col(rank) >= F.col("_end") - F.col("_rows"))
+
+    picked = ranked.where(holds("_r_lo") | holds("_r_hi"))
     aggs = [
         F.max("n").alias("n"),
-        F.max(F.when(F.col("_pos") == F.col("_r_lo"), F.col("_v"))).alias("lower"),
-        F.max(F.when(F.col("_pos") == F.col("_r_hi"), F.col("_v"))).alias("upper"),
+        F.max(F.when(holds("_r_lo"), F.col("_v"))).alias("lower"),
+        F.max(F.when(holds("_r_hi"), F.col("_v"))).alias("upper"),
     ]
     if tiebreak:
         aggs += [
-            F.max(F.when(F.col("_pos") == F.col("_r_lo"), F.col("_t"))).alias("lower_tb"),
-            F.max(F.when(F.col("_pos") == F.col("_r_hi"), F.col("_t"))).alias("upper_tb"),
+            F.max(F.when(holds("_r_lo"), F.col("_t"))).alias("lower_tb"),
+            F.max(F.when(holds("_r_hi"), F.col("_t"))).alias("upper_tb"),
         ]
     return picked.groupBy("_g").agg(*aggs).withColumnRenamed("_g", group)
 
