@@ -141,3 +141,23 @@ def apply_clean(wide: DataFrame, state: CleanState) -> DataFrame:
             expr = F.coalesce(ref == F.lit(ind.level), F.lit(False))
         cols.append(expr.alias(ind.name))
     return wide.select(*cols)
+
+
+def standard_levels(levels: DataFrame, max_meanings: int = 100) -> DataFrame:
+    """The standard spelling of each (feature, level) with its ``materials``.
+
+    Levels mean the same if they are equal after trimming and ignoring case.
+    The trimmed spelling of the most materials is the standard, ties go to the
+    smallest by code point.
+    """
+    trimmed = F.btrim("level", F.lit(" \t\r\n"))
+    named = levels.select("*", trimmed.alias("spelling"), F.lower(trimmed).alias("meaning"))
+    spellings = named.groupBy("feature", "meaning", "spelling").agg(F.sum("materials").alias("n"))
+    meanings = spellings.groupBy("feature", "meaning").agg(
+        F.min(F.struct(-F.col("n"), "spelling"))["spelling"].alias("standard"), F.sum("n").alias("standard_materials")
+    )
+    encodable = meanings.groupBy("feature").count().where(F.col("count") <= max_meanings).select("feature")
+    return (
+        named.join(meanings.join(encodable, "feature", "left_semi"), ["feature", "meaning"])
+        .select("feature", "level", "materials", "standard", "standard_materials")
+    )

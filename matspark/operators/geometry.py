@@ -11,7 +11,7 @@ pairs of a structure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,6 +157,51 @@ def mass_and_count(structures: DataFrame) -> DataFrame:
     )
 
 
+def compositions(structures: DataFrame, elements: DataFrame) -> DataFrame:
+    """(id, n_atoms, composition): symbols by code point, each with its count in lowest terms.
+
+    Structures without atoms or with an atom of no known element are left out.
+    """
+    symbols = F.transform("atoms", lambda a: F.element_at(lookup_map(elements, "symbol"), a["Z"]))
+    named = structures.select("id", "n_atoms", F.explode(F.array(symbols)).alias("symbols"))
+    named = named.where((F.size("symbols") > 0) & ~F.exists("symbols", lambda s: s.isNull()))
+    count = lambda s: F.size(F.filter("symbols", lambda other: other == s))
+    parts = F.transform(F.array_sort(F.array_distinct("symbols")), lambda s: F.struct(s.alias("symbol"), count(s).alias("n")))
+    counted = named.select("id", "n_atoms", F.explode(F.array(parts)).alias("parts"))
+    fewest = F.array_min(F.transform("parts", lambda p: p["n"]))
+    divisor = F.array_max(F.filter(F.sequence(F.lit(1), fewest), lambda d: F.forall("parts", lambda p: p["n"] % d == 0)))
+    whole = counted.withColumn("divisor", divisor)
+    formula = F.array_join(F.transform("parts", lambda p: F.concat(p["symbol"], (p["n"] / F.col("divisor")).cast("int").cast("string"))), "")
+    return whole.select("id", "n_atoms", formula.alias("composition"))
+
+
+def rank_by_energy(phases: DataFrame) -> DataFrame:
+    """Rank the phases (id, composition, energy_per_atom) of each composition, lowest energy first."""
+    same = Window.partitionBy("composition")
+    energy = F.col("energy_per_atom")
+    ordered = Window.partitionBy("composition").orderBy(energy.asc_nulls_last(), "id")
+    return phases.select(
+        "id", "composition", "energy_per_atom",
+        F.count(F.lit(1)).over(same).alias("phases"),
+        F.when(energy.isNotNull(), F.row_number().over(ordered)).cast("long").alias("position"),
+        (energy - F.min(energy).over(same)).alias("above_lowest"),
+    )
+
+
+def stored_differences(stored: DataFrame, structures: DataFrame, tolerance: float) -> DataFrame:
+    """(source, id, quantity, stored, computed, relative_difference) where a stored
+    ``volume``, ``mass`` or ``natoms`` is off by more than ``tolerance``."""
+    computed = structure_lattice(structures).select("id", "volume").join(mass_and_count(structures), "id")
+    computed = computed.select("id", F.array("volume", "total_mass", F.col("n_atoms").cast("double")).alias("computed"))
+    values = stored.select("source", "id", F.array("volume", "mass", F.col("natoms").cast("double")).alias("stored"))
+    names = F.array(F.lit("volume"), F.lit("mass"), F.lit("natoms"))
+    rows = values.join(computed, "id").select("source", "id", F.inline(F.arrays_zip(names.alias("quantity"), "stored", "computed")))
+    off = F.abs(F.col("stored") - F.col("computed"))
+    relative = F.when(F.col("computed") != 0, off / F.abs("computed")).when(off == 0, 0.0).otherwise(float("inf"))
+    known = F.col("stored").isNotNull() & ~F.isnan("stored") & F.col("computed").isNotNull() & ~F.isnan("computed")
+    return rows.where(known).withColumn("relative_difference", relative).where(F.col("relative_difference") > tolerance)
+
+
 def structure_lattice(structures: DataFrame) -> DataFrame:
     return structures.select("id", *lattice_columns(F.flatten("cell")))
 

@@ -26,12 +26,30 @@ class CleanTable:
 
 def _learn(spark: SparkSession, data_dir: str, threshold: float, max_levels: int):
     ft = full_features(spark, data_dir)
-    fractions = features.missing_fractions(ft.wide, ft.schema)
-    decisions = cleaning.drop_decisions(fractions, threshold)
-    kept = cleaning.kept_columns(ft.schema, decisions)
-    numeric = [c for c in kept if c.source in cleaning.NUMERIC_SOURCES]
-    text = [c for c in kept if c.source == "text"]
-    return ft, decisions, numeric, text
+    return ft, *_kept(ft.wide, ft.schema, threshold)
+
+
+def _kept(wide: DataFrame, schema: list[features.FeatureColumn], threshold: float):
+    """The drop decisions, and the numeric and text columns that stay."""
+    decisions = cleaning.drop_decisions(features.missing_fractions(wide, schema), threshold)
+    kept = cleaning.kept_columns(schema, decisions)
+    return decisions, [c for c in kept if c.source in cleaning.NUMERIC_SOURCES], [c for c in kept if c.source == "text"]
+
+
+def learn_state(
+    spark: SparkSession, wide: DataFrame, schema: list[features.FeatureColumn], base: str, threshold: float, max_levels: int
+) -> cleaning.CleanState:
+    """Learn how to clean from the rows of ``wide``, and store it below ``base``."""
+    decisions, numeric, text = _kept(wide, schema, threshold)
+    write_parquet(decisions.coalesce(1), base + "/dropped")
+    write_parquet(cleaning.column_medians(wide, numeric).coalesce(1), base + "/medians")
+    write_parquet(cleaning.category_levels(wide, text, max_levels), base + "/levels")
+    med = {r["column_name"]: r["median"] for r in spark.read.parquet(base + "/medians").collect()}
+    taken = ["id"] + [c.column_name for c in numeric]
+    indicators, refused = cleaning.plan_indicators(text, spark.read.parquet(base + "/levels"), taken, max_levels)
+    state = cleaning.CleanState(numeric, med, indicators, refused)
+    _write_state(spark, base, state)
+    return state
 
 
 def clean_table(
@@ -45,18 +63,9 @@ def clean_table(
     base = stage_dir(spark, data_dir, f"features_clean_t{threshold}_l{max_levels}")
     if reuse and exists(spark, base + "/table/_SUCCESS") and exists(spark, base + "/state/_SUCCESS"):
         return CleanTable(spark.read.parquet(base + "/table"), _read_state(spark, base), base + "/table")
-    ft, decisions, numeric, text = _learn(spark, data_dir, threshold, max_levels)
-    medians = cleaning.column_medians(ft.wide, numeric)
-    levels = cleaning.category_levels(ft.wide, text, max_levels)
-    write_parquet(decisions.coalesce(1), base + "/dropped")
-    write_parquet(medians.coalesce(1), base + "/medians")
-    write_parquet(levels, base + "/levels")
-    med = {r["column_name"]: r["median"] for r in spark.read.parquet(base + "/medians").collect()}
-    taken = ["id"] + [c.column_name for c in numeric]
-    indicators, refused = cleaning.plan_indicators(text, spark.read.parquet(base + "/levels"), taken, max_levels)
-    state = cleaning.CleanState(numeric, med, indicators, refused)
+    ft = full_features(spark, data_dir)
+    state = learn_state(spark, ft.wide, ft.schema, base, threshold, max_levels)
     write_parquet(cleaning.apply_clean(ft.wide, state), base + "/table")
-    _write_state(spark, base, state)
     return CleanTable(spark.read.parquet(base + "/table"), state, base + "/table")
 
 
@@ -159,14 +168,50 @@ def one_hot_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return ct.table.select("id", F.inline(F.array(*structs)))
 
 
+def _cells(table: DataFrame, state: cleaning.CleanState) -> DataFrame:
+    none = F.lit(None)
+    cells = [(c.column_name, col_ref(c.column_name), none.cast("boolean")) for c in state.numeric]
+    cells += [(i.name, none.cast("double"), col_ref(i.name)) for i in state.indicators]
+    structs = [F.struct(F.lit(n).alias("column"), x.alias("num_value"), b.alias("bool_value")) for n, x, b in cells]
+    return table.select("id", F.inline(F.array(*structs)))
+
+
 def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table in cell form: imputed numbers and indicators."""
     ct = clean_table(spark, data_dir)
-    structs = [
-        F.struct(F.lit(c.column_name).alias("column"), col_ref(c.column_name).alias("num_value"), F.lit(None).cast("boolean").alias("bool_value"))
-        for c in ct.state.numeric
-    ] + [
-        F.struct(F.lit(i.name).alias("column"), F.lit(None).cast("double").alias("num_value"), col_ref(i.name).alias("bool_value"))
-        for i in ct.state.indicators
-    ]
-    return ct.table.select("id", F.inline(F.array(*structs)))
+    return _cells(ct.table, ct.state)
+
+
+def clean_new_records(spark: SparkSession, data_dir: str, since: float = 25.0) -> DataFrame:
+    """Materials created from ``since`` on (years since 2000), cleaned with what the earlier ones taught.
+
+    Columns, medians and text levels come from the earlier materials alone, so
+    models and tables made for those accept the new ones. A text not seen before
+    sets no indicator.
+    """
+    ft = full_features(spark, data_dir)
+    known = F.coalesce(F.col("ctime") < since, F.lit(False))
+    base = stage_dir(spark, data_dir, f"features_new_{since}")
+    learn_state(spark, ft.wide.where(known), ft.schema, base, DROP_THRESHOLD, MAX_LEVELS)
+    state = _read_state(spark, base)
+    write_parquet(cleaning.apply_clean(ft.wide.where(~known), state), base + "/table")
+    return _cells(spark.read.parquet(base + "/table"), state)
+
+
+def harmonize_text_levels(spark: SparkSession, data_dir: str, max_levels: int = MAX_LEVELS) -> DataFrame:
+    """The standard spelling of each text level, and the text features rewritten with it.
+
+    Levels that differ only in case or outer white space mean the same; the most
+    common spelling stands for all. Features with more than ``max_levels``
+    meanings are identifiers or free text and stay out.
+    """
+    ft, _, _, text = _learn(spark, data_dir, DROP_THRESHOLD, max_levels)
+    base = stage_dir(spark, data_dir, f"text_standard_l{max_levels}")
+    levels = cleaning.category_levels(ft.wide, text, max_levels).where("level is not null")
+    write_parquet(cleaning.standard_levels(levels.select("feature", "level", "materials"), max_levels), base + "/levels")
+    standards = spark.read.parquet(base + "/levels")
+    cells = features.wide_to_cells(ft.wide, text, sources=("text",)).select("id", "feature", F.col("text_value").alias("level"))
+    covered = cells.join(standards.select("feature").distinct(), "feature", "left_semi")
+    replaced = covered.join(standards.select("feature", "level", "standard"), ["feature", "level"], "left")
+    write_parquet(replaced.select("id", "feature", F.col("standard").alias("value")), base + "/table")
+    return standards

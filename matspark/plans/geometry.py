@@ -5,9 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matspark.functions.columns import nan_to_null
 from matspark.operators import geometry
-from matspark.plans.store import exists, stage_dir, write_parquet
+from matspark.plans.store import exists, numbered, stage_dir, write_parquet
+from matspark.plans.versions import latest_versions
 from matspark.sources.tables import Tables
 
 
@@ -114,3 +117,25 @@ def structure_consistency_checks(spark: SparkSession, data_dir: str) -> DataFram
     composition disagree with their blobs, one row per failed check."""
     t = Tables(spark, data_dir)
     return geometry.consistency_checks(t.systems, t.species, t.elements)
+
+
+def rank_polymorphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phases of each composition by energy per atom, to find the most stable
+    one and its close competitors. Only the current record of a material counts."""
+    t = Tables(spark, data_dir)
+    current = latest_versions(t.systems).select(F.col("current_id").alias("id"))
+    energies = t.systems.select("id", "energy").join(current, "id", "left_semi")
+    named = geometry.compositions(structures(spark, data_dir).table, t.elements)
+    per_atom = nan_to_null("energy") / F.col("n_atoms")
+    return geometry.rank_by_energy(named.join(energies, "id").select("id", "composition", per_atom.alias("energy_per_atom")))
+
+
+def stored_descriptor_drift(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """Stored volumes, masses and atom counts that disagree with the structure, worst first."""
+    t = Tables(spark, data_dir)
+    values = lambda df, source: df.select(F.lit(source).alias("source"), "id", "volume", "mass", "natoms")
+    stored = values(t.systems, "systems").unionByName(values(t.scalar_catalog, "catalog"))
+    found = geometry.stored_differences(stored, structures(spark, data_dir).table, tolerance)
+    order = [F.desc(F.round("relative_difference", 9)), F.asc("id"), F.asc("source"), F.asc("quantity")]
+    ranked = numbered(found, order, "rank", stage_dir(spark, data_dir, f"descriptor_drift_{tolerance}"))
+    return ranked.select("rank", "source", "id", "quantity", "stored", "computed", "relative_difference")

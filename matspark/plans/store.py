@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from matspark.session import code_tag, input_tag, location_tag, ship_package, work_dir
 
-RAW_TABLES = ("systems", "number_key_values", "text_key_values", "species", "elements", "requests")
+RAW_TABLES = ("systems", "number_key_values", "text_key_values", "species", "elements", "requests", "scalar_catalog")
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -59,3 +60,19 @@ def stored(
     if not (reuse and exists(spark, path + "/_SUCCESS")):
         write_parquet(build(), path)
     return spark.read.parquet(path)
+
+
+def numbered(df: DataFrame, order: list, name: str, path: str) -> DataFrame:
+    """``df`` with a column ``name`` that counts its rows from 1 in ``order``.
+
+    The rows are written to ``path`` in order, in as many partitions as their
+    size needs; only the partitions' row counts are summed up in one place.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    write_parquet(ranged.withColumn("_place", F.monotonically_increasing_id()), path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_place", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    nth = F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1
+    return rows.join(F.broadcast(before), "_part").withColumn(name, nth).drop("_part", "_place", "_before")

@@ -72,6 +72,15 @@ REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+SCALAR_CATALOG_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("natoms", T.LongType()),
+        T.StructField("volume", T.DoubleType()),
+        T.StructField("mass", T.DoubleType()),
+    ]
+)
+
 DECLARED_SCHEMAS: dict[str, T.StructType] = {
     "systems": SYSTEMS_SCHEMA,
     "number_key_values": NUMBER_KEY_VALUES_SCHEMA,
@@ -79,6 +88,7 @@ DECLARED_SCHEMAS: dict[str, T.StructType] = {
     "species": SPECIES_SCHEMA,
     "elements": ELEMENTS_SCHEMA,
     "requests": REQUESTS_SCHEMA,
+    "scalar_catalog": SCALAR_CATALOG_SCHEMA,
 }
 
 DATABASE_TABLES = ("systems", "number_key_values", "text_key_values", "species")
