@@ -69,11 +69,12 @@ GROUP BY w.unique_id, w.id, g.versions, g.first_ctime, w.mtime
 
 def _table_summary_sql() -> str:
     """One SELECT per declared column: type name, row count, non-NULL count."""
+    from matspark.plans.audit import ALL_TABLES
     from matspark.sources.tables import DECLARED_SCHEMAS
 
     parts = []
-    for table, schema in DECLARED_SCHEMAS.items():
-        for pos, f in enumerate(schema.fields):
+    for table in ALL_TABLES:
+        for pos, f in enumerate(DECLARED_SCHEMAS[table].fields):
             parts.append(
                 f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, {pos} AS position, "
                 f"'{f.dataType.simpleString()}' AS data_type, count(*) AS row_count, count(\"{f.name}\") AS non_null "
