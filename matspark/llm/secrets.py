@@ -1,12 +1,14 @@
 """Finding and masking secrets in texts.
 
-All rules are compiled into one automaton, which reads each text once, byte by
-byte. Only texts in which it meets the end of a match are looked at again, to
-tell where each rule's matches begin and end.
+The rules are compiled into one automaton, which reads each text once, byte by
+byte. Only texts in which it meets the end of a match, or that have a run as long
+as a key's lines, are looked at again, to tell where each rule's matches begin
+and end.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,17 +27,39 @@ from matspark.session import ship_package
 class Rule:
     """A kind of secret. Matches are leftmost, as long as possible, and do not
     overlap others of the kind. One is dropped if it has fewer than
-    ``min_length`` characters behind its ``head``."""
+    ``min_length`` characters behind its ``head``. Texts are first read for
+    ``sign``, a shorter pattern that every match begins with or holds in its first
+    run; without one, for the pattern itself. Rules with ``long_run`` match only
+    where LONG_RUN does, and stay out of the joint automaton, which they would
+    make a hundred times larger."""
 
     kind: str
     pattern: str
     min_length: int = 1
     head: str = ""
     ignore_case: bool = False
+    sign: str = ""
+    long_run: bool = False
 
 
 _NAMED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 
+_BASE64 = "[A-Za-z0-9+/]"
+LONG_RUN = re.compile(f"{_BASE64}{{32}}".encode())
+#: Between the lines of a key: white space, also as written in JSON and code, and quotes.
+_BREAK = r"""([\x20\t\r\n"',>]|\\[nr])"""
+_KEY_LINES = f"({_BREAK}+{_BASE64}{{16,}})*({_BREAK}*{_BASE64}*==?)?"
+_KEY_MARK = "[A-Z0-9\x20]*PRIVATE KEY( BLOCK)?-----"
+#: From the first to the last marker line. Without the last one, as far as lines look like a key.
+_MARKED_KEY = (
+    f"-----BEGIN {_KEY_MARK}"
+    f"(([^-]|-{{1,4}}[^-])*-----END {_KEY_MARK}|({_BREAK}+(Proc-Type|DEK-Info|Version|Comment):[^\n\\\\]*)*{_KEY_LINES})"
+)
+#: How private keys begin in base64: PKCS#1 and #8, elliptic curves, encrypted PKCS#8, OpenSSH.
+_KEY_START = (
+    f"(MII{_BASE64}{{2}}[AQgw]IBA[AD]|MI[GH]{_BASE64}AgE[AB]|M[A-H]{_BASE64}CAQ(EE|Aw)|MII{_BASE64}{{5}}BgkqhkiG9w0BBQ|b3BlbnNzaC1rZXktdjE)"
+)
+
 RULES = (
     Rule("assign", _NAMED + r"[A-Za-z0-9+/_.=-]+", 6, _NAMED, True),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
@@ -45,7 +69,10 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 15),
     Rule("payment", r"[rs]k_live_[A-Za-z0-9]+", 24),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _MARKED_KEY, sign=f"-----BEGIN {_KEY_MARK}"),
+    # keys whose marker lines are gone: by their start, or by two full lines
+    Rule("key_start", f"{_KEY_START}{_BASE64}{{16,}}{_KEY_LINES}", 40, sign=_KEY_START, long_run=True),
+    Rule("key_block", f"{_BASE64}{{60,}}{_BREAK}+{_BASE64}{{60,}}{_KEY_LINES}", sign=f"{_BASE64}{{60}}{_BREAK}+{_BASE64}{{60}}", long_run=True),
 )
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
@@ -54,13 +81,14 @@ SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64
 class Scanner:
     def __init__(self, rules: tuple[Rule, ...]):
         self.rules = rules
-        everything = compile_patterns([(r.pattern, r.ignore_case) for r in rules], anywhere=True, once=True)
+        everything = compile_patterns([(r.sign or r.pattern, r.ignore_case) for r in rules if not r.long_run], anywhere=True, once=True)
         rows = linked_rows(everything.table)
         self.first = rows[0]
         self.found = {id(rows[i]) for i in np.flatnonzero(everything.accepts)}
+        self.long_runs = any(r.long_run for r in rules)
         self.single = []
         for r in rules:
-            loose = compile_patterns([(r.pattern, r.ignore_case)], anywhere=True)
+            loose = compile_patterns([(r.sign or r.pattern, r.ignore_case)], anywhere=True)
             head = self._anchored(r.head, r.ignore_case) if r.head else None
             self.single.append((r, loose.table.tolist(), loose.accepts != 0, self._anchored(r.pattern, r.ignore_case), head))
 
@@ -89,7 +117,7 @@ class Scanner:
         row = self.first
         for b in data:
             row = row[b]
-        if id(row) not in self.found:
+        if id(row) not in self.found and not (self.long_runs and LONG_RUN.search(data)):
             return []
         found = sorted((s, k, e) for k in range(len(self.rules)) for s, e in self._matches(k, data))
         if len(data) != len(text):
@@ -108,8 +136,10 @@ class Scanner:
             return
         # in state 0 no match is under way, so each stretch between two stands alone
         quiet = np.r_[np.flatnonzero(states == 0), len(data)]
+        at = 0
         for part in np.unique(np.searchsorted(quiet, ends)):
-            at, high = int(quiet[part - 1]), int(quiet[part])
+            # a match can reach beyond the stretch that holds its sign
+            at, high = max(at, int(quiet[part - 1])), int(quiet[part])
             while at < high:
                 end = self._longest(anchored, data, at)
                 if end == at:
