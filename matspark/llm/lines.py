@@ -40,15 +40,33 @@ def _halves(words: Column, count: Column) -> Column:
     return F.array_distinct(F.array(*parts))
 
 
-def _without_each_word(words: Column, count: Column) -> Column:
-    """(variant, place) for the line itself, place 0, and without each word."""
-    left_out = F.transform(
-        F.sequence(F.lit(1), count),
-        lambda i: F.struct(
-            F.xxhash64(F.concat(F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, count))).alias("variant"), i.alias("place")
+def _running_xor(values: Column, count: Column) -> Column:
+    """Each of ``count`` values joined with all before it, by doubling the reach in each step."""
+    return F.aggregate(
+        F.sequence(F.lit(0), F.ceil(F.log2(count)).cast("int")), values,
+        lambda sums, step: F.transform(
+            sums, lambda x, i: x.bitwiseXOR(F.coalesce(F.get(sums, i - F.call_function("shiftleft", F.lit(1), step)), F.lit(0).cast("long")))
         ),
     )
-    return F.concat(F.array(F.struct(F.xxhash64(words).alias("variant"), F.lit(0).alias("place"))), left_out)
+
+
+def _without_each_word(words: Column, count: Column) -> Column:
+    """(variant, place) for the line itself, place 0, and without each word.
+
+    A variant joins the hashes of (word, place) by exclusive or. Words behind the
+    one left out move up a place, so every variant follows from running sums over
+    the line, and long lines cost little more a word than short ones.
+    """
+    moved_up = lambda w, i: F.xxhash64(w, i - 1)
+    total = F.aggregate(F.transform(words, moved_up), F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
+    changes = F.transform(words, lambda w, i: F.xxhash64(w, i).bitwiseXOR(moved_up(w, i)))
+    # item i has the first i words at their places and the others moved up
+    sums = _running_xor(F.concat(F.array(total), changes), count + 1)
+    variant = lambda value, place: F.struct(value.alias("variant"), place.alias("place"))
+    return F.flatten(F.transform(F.array(sums), lambda s: F.concat(
+        F.array(variant(F.element_at(s, -1), F.lit(0))),
+        F.transform(words, lambda w, i: variant(F.get(s, i).bitwiseXOR(moved_up(w, i)), i + 1)),
+    )))
 
 
 def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -100,14 +118,14 @@ def _without(lines: Column, removed: Column) -> Column:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", near_words: tuple[int, int] = (10, 1000), counts: bool = False
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", near_words: tuple[int, int | None] = (10, None), counts: bool = False
 ) -> DataFrame:
     """Take out of every text the lines that repeat an earlier line.
 
     Earlier means in a document with a smaller id, or further up in the same
-    one. Lines of ``near_words`` words repeat an earlier line also if one word
-    is changed, added or left out; shorter and longer lines must be equal. Lines
-    without a word stay. A document that loses all its lines keeps an empty
+    one. Lines of ``near_words`` words, at least and at most, repeat an earlier
+    line also if one word is changed, added or left out; others must be equal.
+    Lines without a word stay. A document that loses all its lines keeps an empty
     text, a missing text stays missing, and all rows and columns are kept.
     Documents without an id come first; rows with equal id and text count as one
     document and are treated alike. With ``counts`` the columns n_lines and
@@ -124,8 +142,10 @@ def drop_repeated_lines(
 
     words = F.col("words")
     count = F.size(words)
+    least, most = near_words
+    fits = count >= least if most is None else count.between(least, most)
     cut = lines.select("doc_id", "text_key", "pos", *LINE, F.explode(F.array(F.split("line", WORDS))).alias("words"))
-    keyed = cut.select(F.struct("doc_id", "text_key", "pos").alias("first"), *LINE, F.when(count.between(*near_words), _halves(words, count)).alias("halves"))
+    keyed = cut.select(F.struct("doc_id", "text_key", "pos").alias("first"), *LINE, F.when(fits, _halves(words, count)).alias("halves"))
     distinct = written(keyed.groupBy(*LINE).agg(F.min("first").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")), "lines")
 
     near = _near_repeats(texts, distinct).withColumn("near", F.lit(True))

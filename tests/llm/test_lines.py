@@ -45,6 +45,17 @@ def test_same_as_comparing_all_lines(spark):
     assert {r.doc_id: r.text for r in found.collect()} == by_comparing_all(docs, (5, 8))
 
 
+def test_long_lines_with_one_word_changed(spark):
+    words = [f"w{i % 977}" for i in range(30_000)]
+    changed, longer, other = list(words), list(words), list(words)
+    changed[20_000] = "x"
+    longer.insert(7, "x")
+    other[5] = other[25_000] = "y"
+    docs = {i: " ".join(w) for i, w in enumerate((words, changed, longer, other))}
+    found = drop_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == docs | {1: "", 2: ""}
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {i}" for i in range(20_000))
     rows = [(1, "a\n\nb\na", 5, "x"), (2, "b", 6, "y"), (3, None, None, None), (4, "", 1, "x"), (5, "c\n ", 1, "x"), (5, "c\n ", 1, "x"), (None, "b", 1, "x"), (6, long, 1, "x")]
