@@ -225,36 +225,50 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = members.join(sizes, "bucket").join(nodes.select("node", "prints"), "node")
+    large = members.where(F.col("n") > TOGETHER).select("bucket", "node")
     found, size = [], None
     while True:
         parts = F.ceil(F.col("n") / TOGETHER)
-        members = members.withColumn("part", F.pmod(F.xxhash64("node", F.lit(len(found))), parts).cast("int"))
+        members = members.withColumn("part", F.pmod(F.xxhash64("node", "bucket", F.lit(len(found))), parts).cast("long"))
         links = _links(members, similarity)
         found.append(links.where("b is not null").select("a", "b"))
         # large buckets were compared in parts; the first text of each tree goes on to meet the others
         firsts = links.where("b is null").join(sizes.where(F.col("n") > TOGETHER).select("bucket"), "bucket").select("bucket", F.col("a").alias("node"))
         sizes = firsts.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
         last, size = size, sizes.agg(F.sum("n")).first()[0]
-        if not size:
+        if not size or last and size > last / 2:
             break
         members = firsts.join(sizes, "bucket").join(nodes.select("node", "prints"), "node")
-        if last and size > last / 2:
-            found.append(_all_parts(members, similarity))
-            break
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
     roots = components(links)
+    if last or size:
+        # first texts can be unlike where others of their trees are similar
+        more = _links_across(large.join(roots, "node", "left"), nodes, similarity)
+        roots = components(roots.toDF("a", "b").union(more))
     return (
         signed.select("doc_id", "same").join(nodes.select("same", "node"), "same")
         .join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("group_id"))
     )
 
 
-def _all_parts(members: DataFrame, least: float) -> DataFrame:
-    """Links of large buckets full of unlike texts: every part meets every other."""
-    parts = F.ceil(F.col("n") / (TOGETHER // 2)).cast("int")
-    own = members.withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    other = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    pair = F.least("own", "other") * F.col("parts") + F.greatest("own", "other")
-    return _links(other.withColumn("part", pair), least).where("b is not null").select("a", "b")
+def _links_across(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between texts of one bucket that are not yet in one group.
+
+    Every text outside the bucket's largest group meets all texts of the bucket.
+    Texts within that group need no further link, so a bucket that is one group
+    costs nothing.
+    """
+    members = members.select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    buckets = groups.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+    parts = lambda n: F.ceil(n / (TOGETHER // 2))
+    buckets = buckets.select("bucket", F.col("most.root").alias("largest"), parts(F.col("n") - F.col("most.n")).alias("outside"), parts(F.col("most.n")).alias("inside"))
+    inside, count = F.col("root") == F.col("largest"), F.col("outside") + F.col("inside")
+    # parts of the largest group are numbered behind the others, and do not meet each other
+    own = F.when(inside, F.col("outside") + F.pmod(F.xxhash64("node"), "inside")).otherwise(F.pmod(F.xxhash64("node"), "outside"))
+    met = F.when(inside, F.col("outside")).otherwise(count)
+    dealt = members.join(buckets, "bucket").select("bucket", "node", own.alias("own"), count.alias("count"), F.explode(F.sequence(F.lit(0).cast("long"), met - 1)).alias("other"))
+    pairs = dealt.select("bucket", "node", (F.least("own", "other") * F.col("count") + F.greatest("own", "other")).alias("part"))
+    return _links(pairs.join(nodes.select("node", "prints"), "node"), least).where("b is not null").select("a", "b")

@@ -67,6 +67,21 @@ def test_groups_of_planted_copies(spark, monkeypatch):
     assert found == {i: 1000 if i >= 1000 else i if i % 10 == 3 else i - i % 10 for i in texts}
 
 
+def test_size_of_parts_does_not_change_groups(spark, monkeypatch):
+    rng = random.Random(12)
+    base = text(rng, 400)
+    rows = [(i, " ".join(edited(rng, base, 1))) for i in range(60)]
+    # each of these is similar to some of the copies only
+    for i in range(60, 90):
+        at = rng.randrange(20, 340)
+        rows.append((i, " ".join(base[:at] + text(rng, 38) + base[at + 38 :])))
+    docs, found = spark.createDataFrame(rows, "doc_id long, text string"), []
+    for together in (1000, 10):
+        monkeypatch.setattr(near_duplicates, "TOGETHER", together)
+        found.append({r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()})
+    assert found[0] == found[1]
+
+
 def test_odd_rows(spark):
     rows = [(4, None), (3, ""), (2, " \n"), (9, "one two"), (8, "One  two"), (7, "one"), (7, "one"), (None, "one two"), (None, "alone here"), (5, "w " * 200_000)]
     found = sorted((str(r.doc_id), r.group_id) for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())
