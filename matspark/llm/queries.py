@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from matspark.llm.archive import archived
 from matspark.llm.extraction import extract_main_text
+from matspark.llm.language_model import held_out_scores
 from matspark.llm.lines import drop_repeated_lines
 from matspark.llm.near_duplicates import near_duplicate_groups
 from matspark.llm.neighbours import nearest
 from matspark.llm.packing import pack
+from matspark.llm.phrases import collocations
 from matspark.llm.pieces import decode_texts, encode_texts
 from matspark.llm.repetition import judge_repetition
 from matspark.llm.secrets import find_secrets
@@ -94,3 +96,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     pieces = pack(_read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), length=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most closely."""
+    return collocations(_read(spark, data_dir, "documents"), least=10, longest=3, top=2000)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to a language model that learned from four fifths of them."""
+    return held_out_scores(_read(spark, data_dir, "documents"), folds=5, held=1)
