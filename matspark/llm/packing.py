@@ -8,55 +8,54 @@ second pass cuts, and records where each piece lies.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matspark.llm.storage import written
 
 #: How byte-level BPE splits a text before it merges; no token spans two parts.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Parts whose tokens a worker remembers.
-REMEMBERED = 400_000
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Bytes that a vocabulary file writes as the character of the same number.
+WRITTEN_AS_IS = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
-class PartTokenizer:
-    """Token ids of whole texts, with a memory for the parts seen before.
+class ByteTokenizer:
+    """Token ids of whole texts by the byte-level BPE vocabulary in a tokenizer file.
 
-    Texts repeat most of their words, so only new parts reach the tokenizer.
+    The ids are those of the file's own library without added special tokens; this
+    encoder only needs less time. Special tokens written in a text get their own id.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as packed integers of type ``kind``."""
-        parts = [PARTS.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({p for ps in parts for p in ps}.difference(self.known))
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            found = self.tokenizer.encode_batch(some, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, self.kind).tobytes()) for p, e in zip(some, found))
-        return [b"".join(map(self.known.__getitem__, ps)) for ps in parts]
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        vocabulary, merges = stored["model"]["vocab"], stored["model"]["merges"]
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+        if merged != sorted(merged):
+            raise ValueError(f"{path}: token ids must follow the order of merges")
+        others = sorted(set(range(256)).difference(WRITTEN_AS_IS))
+        byte_of = {chr(b): b for b in WRITTEN_AS_IS} | {chr(256 + i): b for i, b in enumerate(others)}
+        special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+        ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
+        self.kind = np.dtype("<u2" if self.encoding.n_vocab <= 1 << 16 else "<u4")
+
+    def encode(self, text: str) -> bytes:
+        """The ids as packed integers of type ``kind``."""
+        return np.array(self.encoding.encode(text, allowed_special="all"), self.kind).tobytes()
 
 
 @lru_cache(maxsize=2)
-def part_tokenizer(path: str) -> PartTokenizer:
-    return PartTokenizer(path)
+def byte_tokenizer(path: str) -> ByteTokenizer:
+    return ByteTokenizer(path)
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -70,12 +69,12 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "do
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokens, part, before = part_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        tokens, part, before = byte_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], tokens.kind).tobytes()
         for batch in batches:
             for start in range(0, len(batch), 256):
                 some = batch.slice(start, 256)
-                ids = [x + end for x in tokens.encode([t or "" for t in some.column(1).to_pylist()])]
+                ids = [tokens.encode(t or "") + end for t in some.column(1).to_pylist()]
                 counts = np.array([len(x) // tokens.kind.itemsize for x in ids], np.int64)
                 starts = before + np.cumsum(counts) - counts
                 before += int(counts.sum())
@@ -109,7 +108,7 @@ def pack(
     first = np.cumsum(first)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = part_tokenizer(tokenizer).kind
+        kind = byte_tokenizer(tokenizer).kind
         for batch in batches:
             part, before, counts = (batch.column(i).to_numpy() for i in (1, 2, 3))
             at = first[part] + before
