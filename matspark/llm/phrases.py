@@ -7,9 +7,10 @@ its last and without its first word, have reached the threshold, the longer one
 counted too, from the next scan on, until it has seen every shard once. So long
 phrases start before short ones are done, and counts are exact.
 
-When a phrase reached the threshold is kept in a table of fixed size with a cell
-for each hash. Phrases that share a cell share the earlier scan: some rare phrases
-are then counted needlessly, but each still over exactly one cycle.
+While they are counted, phrases are 64-bit hashes; the frequent ones are written out
+by a last scan. When a phrase reached the threshold is kept in a table of fixed size
+with a cell for each hash. Phrases that share a cell share the earlier scan: some rare
+phrases are then counted needlessly, but each still over exactly one cycle.
 """
 
 from __future__ import annotations
@@ -25,54 +26,93 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matspark.llm.storage import passing_folder, written
-from matspark.llm.words import followed, in_chunks, read_words, word_codes
+from matspark.llm.words import Words, followed, in_chunks, read_words, word_codes
 
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 NEVER = 255
 CHUNK_BYTES = 8 << 20
-COUNTS = "lang string, words int, phrase string, cell int, start int, n bigint"
-
-
-def _scan(texts: pa.Array, lang: str, scan: int, shards: int, longest: int, reached: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of all phrases under way in this scan."""
-
-    def rows(words: int, phrases: pa.Array, codes: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        same = lambda value, kind: pa.repeat(pa.scalar(value, kind), len(n))
-        cells = (codes % np.uint64(len(reached))).astype(np.int32)
-        return pa.RecordBatch.from_arrays(
-            [same(lang, pa.string()), same(words, pa.int32()), phrases, pa.array(cells), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int64))],
-            ["lang", "words", "phrase", "cell", "start", "n"],
-        )
-
-    found = read_words(texts, SPACES, BREAKS)
-    if not len(found.ids):
-        return
-    distinct = found.distinct.cast(pa.string())
-    of_word = word_codes(found.distinct, seed=zlib.crc32(lang.encode()))
-    if scan < shards:
-        n = np.bincount(found.ids, minlength=len(distinct))
-        yield rows(1, distinct, of_word, np.zeros(len(n)), n)
-        # the phrase without a word stands before every word
-        yield rows(0, pa.array([""]), np.zeros(1, np.uint64), np.zeros(1), np.array([len(found.ids)]))
-    codes = single = of_word[found.ids]
-    for words in range(2, longest + 1):
-        last = len(found.ids) - words + 1
-        if last <= 0:
-            return
-        when = reached[codes % np.uint64(len(reached))]
-        start = np.maximum(when[:-1], when[1:]).astype(np.int32)
-        codes = followed(codes[:-1], single[words - 1 :])
-        whole = found.piece[:last] == found.piece[words - 1 :]
-        under_way = np.flatnonzero(whole & (start != NEVER) & (start < scan) & (scan <= start + shards))
-        _, first, n = np.unique(codes[under_way], return_index=True, return_counts=True)
-        at = under_way[first]
-        if len(at):
-            parts = [distinct.take(pa.array(found.ids[at + i])) for i in range(words)]
-            yield rows(words, pc.binary_join_element_wise(*parts, " "), codes[at], start[at] + 1, n)
+
+
+def _cells(codes: np.ndarray, cells: int) -> np.ndarray:
+    return (codes & np.uint64(cells - 1)).astype(np.int64)
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Words, np.ndarray]]:
+    """Language, code of the phrase without a word, words, and their codes in order."""
+    for chunk in in_chunks(batches, CHUNK_BYTES):
+        for lang in pc.unique(chunk["lang"]).to_pylist():
+            found = read_words(chunk["text"].filter(pc.equal(chunk["lang"], lang)).combine_chunks(), SPACES, BREAKS)
+            if len(found.ids):
+                codes = word_codes(pa.concat_arrays([pa.array([b""]), found.distinct]), seed=zlib.crc32(lang.encode()))
+                yield lang, codes[0], found, codes[1:][found.ids]
+
+
+def _longer(codes: np.ndarray, single: np.ndarray, words: int, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the phrases of ``words`` words, and which lie within one piece."""
+    return followed(codes[:-1], single[words - 1 :]), piece[: len(codes) - 1] == piece[words - 1 :]
+
+
+def _count(batches: Iterator[pa.RecordBatch], scan: int, shards: int, longest: int, reached: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of all phrases under way in this scan, and the scan each began with."""
+
+    def rows(words: int, codes: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.repeat(pa.scalar(words, pa.int32()), len(n)), pa.array(codes.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(n)]
+        return pa.RecordBatch.from_arrays(columns, ["words", "code", "start", "n"])
+
+    for _, nothing, found, single in _by_language(batches):
+        if scan < shards:
+            codes, n = np.unique(single, return_counts=True)
+            yield rows(1, codes, np.zeros(len(n)), n)
+            # the phrase without a word stands before every word
+            yield rows(0, np.array([nothing]), np.zeros(1), np.array([len(single)]))
+        codes = single
+        for words in range(2, min(longest, len(single)) + 1):
+            when = reached[_cells(codes, len(reached))]
+            start = np.maximum(when[:-1], when[1:]).astype(np.int32) + 1
+            codes, whole = _longer(codes, single, words, found.piece)
+            under_way = whole & (start <= NEVER) & (start <= scan) & (scan < start + shards)
+            each, first, n = np.unique(codes[under_way], return_index=True, return_counts=True)
+            if len(each):
+                yield rows(words, each, start[under_way][first], n)
+
+
+def _write_out(batches: Iterator[pa.RecordBatch], longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The text of all phrases whose cell holds a frequent one."""
+
+    def rows(lang: str, words: int, codes: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
+        columns = [pa.array(codes.view(np.int64)), pa.repeat(pa.scalar(lang), len(codes)), pa.repeat(pa.scalar(words, pa.int32()), len(codes)), phrases]
+        return pa.RecordBatch.from_arrays(columns, ["code", "lang", "words", "phrase"])
+
+    for lang, nothing, found, single in _by_language(batches):
+        yield rows(lang, 0, np.array([nothing]), pa.array([""]))
+        distinct, codes, whole = found.distinct.cast(pa.string()), single, True
+        for words in range(1, min(longest, len(single)) + 1):
+            if words > 1:
+                codes, whole = _longer(codes, single, words, found.piece)
+            at = np.flatnonzero(whole & (frequent[_cells(codes, len(frequent))] != NEVER))
+            each, first = np.unique(codes[at], return_index=True)
+            if len(each):
+                parts = [distinct.take(pa.array(found.ids[at[first] + i])) for i in range(words)]
+                yield rows(lang, words, each, pc.binary_join_element_wise(*parts, " "))
+
+
+def _mark(table: np.ndarray, phrases: DataFrame, value: int) -> bool:
+    """Set the free cells of ``phrases`` in ``table`` to ``value``; tells whether there were any."""
+    place = F.col("code").bitwiseAND(len(table) - 1) + 1  # bitmaps number their places from 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    free = False
+    # at most one bit a cell
+    for bucket, bits in phrases.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(bits).collect():
+        first = (bucket - 1) * 8 * len(bits)
+        part = table[first : first + 8 * len(bits)]
+        fresh = (np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")[: len(part)] == 1) & (part == NEVER)
+        part[fresh] = value
+        free |= bool(fresh.any())
+    return free
 
 
 def count_phrases(
-    docs: DataFrame, least: int = 10, longest: int = 3, shards: int = 3, cells: int = 1 << 24,
+    docs: DataFrame, least: int = 10, longest: int = 3, shards: int = 2, cells: int = 1 << 24,
     id_column: str = "doc_id", text: str = "text", lang: str = "lang",
 ) -> DataFrame:
     """Every phrase of up to ``longest`` words that occurs ``least`` times in a language.
@@ -81,50 +121,42 @@ def count_phrases(
     words. Words are runs without spaces and tabs, A to Z in lower case; phrases
     don't reach over line ends or the marks .,;:!? and may overlap. Missing texts
     are empty, a missing language is ``und``, repeated rows count each, and an
-    empty table gives no rows. ``cells`` bounds the memory of each worker, one byte a cell.
+    empty table gives no rows. ``cells``, a power of two, bounds the memory of each
+    worker, one byte a cell.
     """
     spark = docs.sparkSession
     dealt = docs.select(
         F.coalesce(docs[f"`{lang}`"], F.lit("und")).alias("lang"), docs[f"`{text}`"].alias("text"),
         F.pmod(F.xxhash64(docs[f"`{id_column}`"]), F.lit(shards)).cast("int").alias("shard"),
     )
+    counts = "words int, code bigint, start int, n bigint"
     reached = np.full(cells, NEVER, np.uint8)
     with passing_folder(spark, "phrase-scans") as folder:
         dealt.write.partitionBy("shard").parquet(f"{folder}/shards")
         stored = spark.read.schema(dealt.schema).parquet(f"{folder}/shards")
-        totals, scan, last = None, 0, shards - 1
+        scan, last, done = 0, shards - 1, []
         while scan <= last:
             known = spark.sparkContext.broadcast(reached)
-
-            def count(batches: Iterator[pa.RecordBatch], scan: int = scan, known=known) -> Iterator[pa.RecordBatch]:
-                for chunk in in_chunks(batches, CHUNK_BYTES):
-                    for name in pc.unique(chunk["lang"]).to_pylist():
-                        texts = chunk["text"].filter(pc.equal(chunk["lang"], name)).combine_chunks()
-                        yield from _scan(texts, name, scan, shards, longest, known.value)
-
-            counted = stored.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, COUNTS)
-            running = counted if totals is None else totals.union(counted)
-            keys = [c for c in counted.columns if c != "n"]
-            # a phrase that has seen every shard and is still rare stays so
-            open_or_frequent = (F.col("n") >= least) | (F.col("start") + shards - 1 > scan) | (F.col("words") == 0)
-            path = f"{folder}/scan-{scan}"
-            running.groupBy(*keys).agg(F.sum("n").alias("n")).where(open_or_frequent).write.parquet(path)
+            count = lambda batches, scan=scan, known=known: _count(batches, scan, shards, longest, known.value)
+            stored.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, counts).write.parquet(f"{folder}/scan={scan}")
             known.unpersist()
-            totals = spark.read.schema(counted.schema).parquet(path)
-
-            fresh = totals.where((F.col("n") >= least) & F.col("words").between(1, longest - 1))
-            place = F.col("cell") + 1  # bitmaps number their places from 1
-            marks = fresh.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-            # at most one bit a cell
-            before = np.count_nonzero(reached != NEVER)
-            for bucket, bits in marks.collect():
-                first = (bucket - 1) * 8 * len(bits)
-                part = reached[first : first + 8 * len(bits)]
-                part[(np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")[: len(part)] == 1) & (part == NEVER)] = scan
-            if np.count_nonzero(reached != NEVER) > before:
+            # all counts so far of phrases that haven't seen every shard before this scan
+            recent = spark.read.schema(counts).parquet(*[f"{folder}/scan={s}" for s in range(max(0, scan - shards + 1), scan + 1)])
+            open_ = recent.where(F.col("start") + shards > scan).groupBy("words", "code", "start").agg(F.sum("n").alias("n"))
+            open_.where((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/frequent-{scan}")
+            frequent = spark.read.schema(counts).parquet(f"{folder}/frequent-{scan}")
+            done.append(frequent.where(F.col("start") + shards - 1 == scan))
+            if _mark(reached, frequent.where(F.col("words").between(1, longest - 1)), scan):
                 last = scan + shards
             scan += 1
-        return written(totals.where((F.col("n") >= least) | (F.col("words") == 0)).select("lang", "words", "phrase", "n"), "phrases")
+
+        complete = reduce(DataFrame.union, done)
+        frequent = np.full(cells, NEVER, np.uint8)
+        _mark(frequent, complete, 0)
+        known = spark.sparkContext.broadcast(frequent)
+        write_out = lambda batches: _write_out(batches, longest, known.value)
+        names = stored.select("lang", "text").mapInArrow(write_out, "code bigint, lang string, words int, phrase string").distinct()
+        return written(names.join(complete.select("code", "words", "n"), ["code", "words"]).select("lang", "words", "phrase", "n"), "phrases")
 
 
 def _part(phrase: Column, first: int, words: int) -> Column:
@@ -140,7 +172,7 @@ def _phrases_inside(phrases: DataFrame, words: int) -> DataFrame:
 
 def collocations(
     docs: DataFrame, least: int = 10, longest: int = 3, top: int = 2000, covered: int = 50,
-    id_column: str = "doc_id", text: str = "text", lang: str = "lang", shards: int = 3,
+    id_column: str = "doc_id", text: str = "text", lang: str = "lang", shards: int = 2,
 ) -> DataFrame:
     """The ``top`` phrases of each language by how closely their words belong together.
 
