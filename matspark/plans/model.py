@@ -108,6 +108,14 @@ def search_corpus(spark: SparkSession, data_dir: str, reuse: bool = True) -> Dat
     return spark.read.parquet(base)
 
 
+def search_index(spark: SparkSession, data_dir: str) -> search.KnnIndex:
+    """The search tree over the corpus, built once an input."""
+    path = stage_dir(spark, data_dir, "search_index")
+    if exists(spark, path + "/complete/_SUCCESS"):
+        return search.KnnIndex.open(spark, path)
+    return search.KnnIndex.build(search_corpus(spark, data_dir), path)
+
+
 def build_search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searchable float vector of every known material."""
     return search_corpus(spark, data_dir)
@@ -329,7 +337,7 @@ def request_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_materials(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Exact k nearest materials per valid request."""
     rv = request_vectors(spark, data_dir).select(F.col("request_id").alias("qid"), "vector")
-    res = search.knn(rv, search_corpus(spark, data_dir), k=k, exact=True)
+    res = search_index(spark, data_dir).search(rv, k)
     return res.select(F.col("qid").alias("request_id"), "rank", "id", "distance")
 
 
@@ -337,14 +345,14 @@ def approx_nearest_materials(spark: SparkSession, data_dir: str, k: int = 5, pro
     """Approximate k nearest materials per valid request, scanning only the
     nearest groups of the corpus."""
     rv = request_vectors(spark, data_dir).select(F.col("request_id").alias("qid"), "vector")
-    res = search.knn(rv, search_corpus(spark, data_dir), k=k, exact=False, probes=probes)
+    res = search_index(spark, data_dir).search(rv, k, exact=False, probes=probes)
     return res.select(F.col("qid").alias("request_id"), "rank", "id", "distance")
 
 
 def recommend(spark: SparkSession, requests: DataFrame, data_dir: str, k: int = 5, index: search.KnnIndex | None = None) -> DataFrame:
     """Composition and nearest materials for a table of raw requests."""
     b = bundle(spark, data_dir)
-    index = index or search.KnnIndex(search_corpus(spark, data_dir))
+    index = index or search_index(spark, data_dir)
     parsed = R.parse_requests(requests)
     rv = R.request_vectors(parsed, b.features)
     inputs = rv.select("request_id", *[F.col("vector")[i].cast("double").alias(f"f{i}") for i in range(len(b.features))])
