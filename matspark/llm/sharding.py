@@ -27,17 +27,22 @@ def range_borders(keys: np.ndarray, weights: np.ndarray, ranges: int) -> np.ndar
     return np.unique(keys[order][np.searchsorted(share, np.arange(1, ranges) / ranges)])
 
 
-def deal(pieces: list[tuple[int, int, int]], shards: int) -> list[tuple[int, int, int]]:
-    """Give each (piece, bytes, rows) to the emptiest shard, large ones first.
+def deal(parts: list[tuple[int, int, int, int]], shards: int) -> list[tuple[int, int, int, int]]:
+    """Give each piece to the emptiest shard, large ones first.
 
-    Returns (piece, shard, first slot).
+    A piece has one (piece, part, bytes, rows) or several, which stay together.
+    Returns (piece, part, shard, first slot).
     """
+    pieces: dict[int, list[tuple[int, int, int, int]]] = {}
+    for part in sorted(parts):
+        pieces.setdefault(part[0], []).append(part)
     filled, slots, dealt = [(0, s) for s in range(shards)], [0] * shards, []
-    for piece, size, rows in sorted(pieces, key=lambda p: (-p[1], p[0])):
+    for size, piece in sorted((-sum(p[2] for p in parts), piece) for piece, parts in pieces.items()):
         total, shard = filled[0]
-        heapq.heapreplace(filled, (total + size, shard))
-        dealt.append((piece, shard, slots[shard]))
-        slots[shard] += rows
+        heapq.heapreplace(filled, (total - size, shard))
+        for _, part, _, rows in pieces[piece]:
+            dealt.append((piece, part, shard, slots[shard]))
+            slots[shard] += rows
     return dealt
 
 
@@ -49,13 +54,12 @@ def balanced_shards(
     row_bytes: int = 8,
     ranges_per_shard: int = 32,
     sample_per_range: int = 16,
-    rows_per_piece: int = 1_000_000,
+    rows_per_task: int = 100_000,
 ) -> DataFrame:
     """The shard and slot of every document, with near equal bytes a shard.
 
     A document counts its text's UTF-8 bytes plus ``row_bytes``; a missing text
-    has none. Equal texts share a shard unless together they hold more than an
-    eighth of one. The sample has about ``sample_per_range`` rows a range. Rows
+    has none. Equal texts share a shard unless together they fill more than one. The sample has about ``sample_per_range`` rows a range. Rows
     that repeat, or lack an id, get a slot each. An empty table gives no rows.
     """
     content = F.coalesce(docs[f"`{text}`"], F.lit(""))
@@ -76,8 +80,8 @@ def balanced_shards(
     sample = drawn.select("key", F.greatest(chance, F.lit(1.0))).collect()
     borders = range_borders(np.array([r[0] for r in sample], np.int64), np.array([r[1] for r in sample]), ranges)
 
-    # texts whose copies alone overfill a range: at most 8 a shard can exist
-    most = total / (8 * shards)
+    # texts whose copies don't fit one shard: fewer than there are shards
+    most = total / shards
     hot = {r.key: r.bytes for r in rows.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > most).collect()}
     hot_keys = np.array(sorted(hot), np.int64)
 
@@ -92,9 +96,10 @@ def balanced_shards(
 
     ranged = rows.withColumn("range", range_of("key"))
     sizes = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
-    parts = np.ones(ranges + len(hot_keys), np.int64)
+    parts, tasks = (np.ones(ranges + len(hot_keys), np.int64) for _ in range(2))
     for r in sizes:
-        parts[r.range] = max(1, round(r.bytes * ranges / total), -(-r.rows // rows_per_piece))
+        parts[r.range] = max(1, round(r.bytes * ranges / total))
+        tasks[r.range] = -(-r.rows // rows_per_task)
     first = np.cumsum(parts) - parts
 
     @F.arrow_udf("int")
@@ -103,14 +108,20 @@ def balanced_shards(
         # copies of a hot text part by document, other texts stay whole
         return pa.array((first[r] + np.where(r >= ranges, s, k) % parts[r]).astype(np.int32))
 
-    pieces = ranged.withColumn("piece", piece_of("range", "key", "spread"))
-    filled = pieces.groupBy("piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
-    dealt = deal([(r.piece, r.bytes, r.rows) for r in filled], shards)
-    # one row a piece: a few times the number of ranges, or one for each million rows
-    places = docs.sparkSession.createDataFrame(dealt, "piece int, shard int, first_slot long")
-    within = Window.partitionBy("piece").orderBy("key", "doc_id")
+    @F.arrow_udf("int")
+    def part_of(range_: pa.Array, spread: pa.Array) -> pa.Array:
+        # short texts with very many copies are numbered by many tasks
+        r, s = (x.to_numpy(zero_copy_only=False) for x in (range_, spread))
+        return pa.array(((s >> 20) % tasks[r]).astype(np.int32))
+
+    pieces = ranged.withColumns({"piece": piece_of("range", "key", "spread"), "part": part_of("range", "spread")})
+    filled = pieces.groupBy("piece", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
+    dealt = deal([(r.piece, r.part, r.bytes, r.rows) for r in filled], shards)
+    # a few times the number of ranges, and one row for each of rows_per_task rows
+    places = docs.sparkSession.createDataFrame(dealt, "piece int, part int, shard int, first_slot long")
+    within = Window.partitionBy("piece", "part").orderBy("key", "doc_id")
     return (
         pieces.withColumn("nth", F.row_number().over(within) - 1)
-        .join(F.broadcast(places), "piece")
+        .join(F.broadcast(places), ["piece", "part"])
         .select("doc_id", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("nth")).alias("slot"))
     )

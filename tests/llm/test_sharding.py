@@ -32,6 +32,21 @@ def test_equal_texts_stay_together(spark):
     assert {len(s) for s in shards.values()} == {1}
 
 
+def test_only_texts_too_large_for_a_shard_are_split(spark):
+    """Groups of all sizes, one of them larger than a shard, and many missing texts."""
+    rows = [(i, None if i % 3 == 0 else "large group " * 30 if i % 3 == 1 else f"group {i % 40} " * (i % 40)) for i in range(6000)]
+    found = placed(spark, rows, shards=6, rows_per_task=100)
+    assert gapless(found)
+    groups = {}
+    for r in found:
+        groups.setdefault(rows[r.doc_id][1], []).append(r)
+    fits = sum(r.size for r in found) / 6
+    for text, members in groups.items():
+        assert (len({r.shard for r in members}) == 1) == (sum(r.size for r in members) <= fits), text
+    sizes = [sum(r.size for r in found if r.shard == s) for s in range(6)]
+    assert max(sizes) - min(sizes) < 0.05 * fits
+
+
 def test_odd_rows(spark):
     found = placed(spark, [(1, None), (1, None), (None, ""), (2, "é" * 500_000), (None, None)], shards=3)
     assert sorted(r.size for r in found) == [8, 8, 8, 8, 1_000_008] and gapless(found)
