@@ -134,21 +134,23 @@ def count_phrases(
     with passing_folder(spark, "phrase-scans") as folder:
         dealt.write.partitionBy("shard").parquet(f"{folder}/shards")
         stored = spark.read.schema(dealt.schema).parquet(f"{folder}/shards")
-        scan, last, done = 0, shards - 1, []
-        while scan <= last:
-            known = spark.sparkContext.broadcast(reached)
-            count = lambda batches, scan=scan, known=known: _count(batches, scan, shards, longest, known.value)
-            stored.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, counts).write.parquet(f"{folder}/scan={scan}")
-            known.unpersist()
-            # all counts so far of phrases that haven't seen every shard before this scan
-            recent = spark.read.schema(counts).parquet(*[f"{folder}/scan={s}" for s in range(max(0, scan - shards + 1), scan + 1)])
-            open_ = recent.where(F.col("start") + shards > scan).groupBy("words", "code", "start").agg(F.sum("n").alias("n"))
-            open_.where((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/frequent-{scan}")
-            frequent = spark.read.schema(counts).parquet(f"{folder}/frequent-{scan}")
-            done.append(frequent.where(F.col("start") + shards - 1 == scan))
-            if _mark(reached, frequent.where(F.col("words").between(1, longest - 1)), scan):
-                last = scan + shards
-            scan += 1
+        done = []
+        with passing_folder(spark, "phrase-counts") as counted:
+            scan, last = 0, shards - 1
+            while scan <= last:
+                known = spark.sparkContext.broadcast(reached)
+                count = lambda batches, scan=scan, known=known: _count(batches, scan, shards, longest, known.value)
+                stored.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(count, counts).write.parquet(f"{counted}/scan-{scan}")
+                known.unpersist()
+                # all counts so far of phrases that haven't seen every shard before this scan
+                recent = spark.read.schema(counts).parquet(*[f"{counted}/scan-{s}" for s in range(max(0, scan - shards + 1), scan + 1)])
+                open_ = recent.where(F.col("start") + shards > scan).groupBy("words", "code", "start").agg(F.sum("n").alias("n"))
+                open_.where((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(f"{folder}/frequent-{scan}")
+                frequent = spark.read.schema(counts).parquet(f"{folder}/frequent-{scan}")
+                done.append(frequent.where(F.col("start") + shards - 1 == scan))
+                if _mark(reached, frequent.where(F.col("words").between(1, longest - 1)), scan):
+                    last = scan + shards
+                scan += 1
 
         complete = reduce(DataFrame.union, done)
         frequent = np.full(cells, NEVER, np.uint8)
