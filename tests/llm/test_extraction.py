@@ -18,6 +18,30 @@ def test_blocks_without_article_markup_are_judged():
     assert main_text(page) == f"Near prose\n{PROSE}\nAlso near"
 
 
+def test_link_lists_within_an_article_go():
+    links = "".join(f'<li><a href="/{i}">Another story {i}</a></li>' for i in range(5))
+    page = f"<article><h1><a href='/'>Title</a></h1><p>By <a href='/x'>Somebody</a></p><p>{PROSE}</p><h2>Part</h2><p>{PROSE}</p><h2>More news</h2><ul>{links}</ul></article>"
+    assert main_text(page) == f"Title\n{PROSE}\nPart\n{PROSE}"
+
+
+def test_blocks_within_a_link_count_as_linked():
+    card = f'<a href="/other"><div><h3>Other story</h3><p>{PROSE}</p></div></a>'
+    assert main_text(f"<div><p>{PROSE}</p><p>{PROSE}</p></div><div>{card}</div>") == f"{PROSE}\n{PROSE}"
+    assert main_text(f'<p><a name="top">{PROSE}</p>') == PROSE
+
+
+def test_names_that_describe_the_whole_page():
+    assert main_text(f'<div class="layout with-sidebar"><p>{PROSE}</p><div class="sidebar"><p>{PROSE}</p></div></div>') == PROSE
+    assert main_text(f'<a href="#b">Skip</a><div class="widget"><h1>Title</h1><p>{PROSE}</p><div class="ad">{PROSE}</div></div>') == f"Title\n{PROSE}"
+    assert main_text(f'<div class="ad">{PROSE}</div><article></article>') == ""
+
+
+def test_long_body_beside_a_teaser_article():
+    body = "\n".join([PROSE] * 5)
+    page = "<div>" + "".join(f"<p>{line}</p>" for line in body.split("\n")) + f"</div><article><p>{PROSE}</p></article>"
+    assert main_text(page) == body
+
+
 def test_broken_markup():
     assert main_text("plain words") == "plain words"
     assert main_text("<p>open <b>tag <!-- never closed") == "open tag"
