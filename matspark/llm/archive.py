@@ -219,8 +219,12 @@ def merge_index(runs: DataFrame, entries_per_part: int = 500_000) -> DataFrame:
     return written(ranges.mapInArrow(merge, f"{ENTRY_DDL}, index_part int, index_line bigint"), "archive-index")
 
 
-def read_archives(index: DataFrame, payloads: bool = True) -> DataFrame:
-    """Read the records that ``index`` lists, each archive from front to back."""
+def read_archives(index: DataFrame, payloads: bool = True, task_bytes: int = 4 << 20) -> DataFrame:
+    """Read the records that ``index`` lists, front to back within each archive.
+
+    Every task reads about ``task_bytes`` of compressed records, so that a large
+    archive is shared out and small ones are read together.
+    """
     schema = pa.schema(
         [("page_id", pa.int64()), ("url", pa.string()), ("captured", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
          ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()), ("index_part", pa.int32()), ("index_line", pa.int64())]
@@ -243,8 +247,10 @@ def read_archives(index: DataFrame, payloads: bool = True) -> DataFrame:
                     found.append(record | {"index_part": e["index_part"], "index_line": e["index_line"]})
                 yield pa.RecordBatch.from_pylist(found, schema)
 
-    by_file = index.select("file", "offset", "length", "index_part", "index_line").repartition("file")
-    return by_file.sortWithinPartitions("file", "offset").mapInArrow(read, RECORD_DDL)
+    total = index.agg(F.sum("length")).first()[0] or 0
+    entries = index.select("file", "offset", "length", "index_part", "index_line")
+    spans = entries.repartitionByRange(total // task_bytes + 1, "file", "offset")
+    return spans.sortWithinPartitions("file", "offset").mapInArrow(read, RECORD_DDL)
 
 
 def archived(pages: DataFrame, captured: str, folder: str | None = None, min_revisit_bytes: int = 0, payloads: bool = True) -> DataFrame:

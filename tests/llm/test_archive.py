@@ -1,6 +1,7 @@
 import random
 
-from matspark.llm.archive import LoserTree, archived, digest, url_key
+from matspark.llm.archive import LoserTree, archived, digest, merge_index, read_archives, url_key, write_archives
+from matspark.llm.storage import new_folder
 
 
 def test_loser_tree_merges_like_a_sort():
@@ -35,3 +36,12 @@ def test_small_payloads_are_not_revisited(spark):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id long, url string, html string")
     found = {r.page_id: r.refers_to for r in archived(pages, "2024-01-01T00:00:00Z", min_revisit_bytes=3).collect()}
     assert found == {1: None, 2: None, 3: None, 4: 3}
+
+
+def test_one_archive_is_read_by_many_tasks(spark):
+    pages = spark.range(400).selectExpr("id page_id", "concat('http://a.org/', id) url", "sha2(string(id), 512) html").coalesce(1)
+    index = merge_index(write_archives(pages, new_folder(spark, "test"), "2024-01-01T00:00:00Z"))
+    assert index.select("file").distinct().count() == 1
+    found = read_archives(index, task_bytes=20_000)
+    assert found.rdd.getNumPartitions() > 5
+    assert {r.page_id: bytes(r.payload).decode() for r in found.collect()} == {r.page_id: r.html for r in pages.collect()}
