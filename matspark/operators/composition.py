@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matspark.functions.columns import col_ref
 from matspark.operators.joins import broadcast_lookup
 
 
@@ -67,17 +68,13 @@ def pivot_counts(counts: DataFrame, symbols: list[str], names: dict[str, str]) -
     return wide.select("id", *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(c) for c in cols])
 
 
-def composition_fractions(cells: DataFrame) -> DataFrame:
-    """Fraction of each element in each material from count cells.
+def composition_fractions(wide: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Fraction of each element in each material: id and one column an element.
 
+    ``names`` maps the count columns of ``wide`` to the columns of the result.
     Missing counts are 0; a material whose counts sum to 0 gets 0 everywhere.
     """
-    from pyspark.sql import Window
-
-    filled = cells.select("id", "symbol", F.coalesce("count", F.lit(0.0)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy("id"))
-    return filled.select(
-        "id",
-        "symbol",
-        F.coalesce(F.try_divide(F.col("count"), total), F.lit(0.0)).alias("fraction"),
-    )
+    counts = wide.select("id", F.array(*[F.coalesce(col_ref(c), F.lit(0.0)) for c in names]).alias("counts"))
+    summed = counts.select("id", "counts", F.aggregate("counts", F.lit(0.0), lambda total, n: total + n).alias("total"))
+    share = lambda i: F.coalesce(F.try_divide(F.col("counts")[i], F.col("total")), F.lit(0.0))
+    return summed.select("id", *[share(i).alias(name) for i, name in enumerate(names.values())])

@@ -11,7 +11,7 @@ pairs of a structure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,15 +176,18 @@ def compositions(structures: DataFrame, elements: DataFrame) -> DataFrame:
 
 
 def rank_by_energy(phases: DataFrame) -> DataFrame:
-    """Rank the phases (id, composition, energy_per_atom) of each composition, lowest energy first."""
-    same = Window.partitionBy("composition")
+    """Rank the phases (id, composition, energy_per_atom, place) of each composition, lowest energy first.
+
+    ``place`` numbers all rows by composition, energy (missing last) and id, so
+    a rank is the distance to the first row of its composition, and no task has
+    to sort all phases of a common one.
+    """
     energy = F.col("energy_per_atom")
-    ordered = Window.partitionBy("composition").orderBy(energy.asc_nulls_last(), "id")
-    return phases.select(
-        "id", "composition", "energy_per_atom",
-        F.count(F.lit(1)).over(same).alias("phases"),
-        F.when(energy.isNotNull(), F.row_number().over(ordered)).cast("long").alias("position"),
-        (energy - F.min(energy).over(same)).alias("above_lowest"),
+    groups = phases.groupBy("composition").agg(F.count(F.lit(1)).alias("phases"), F.min(energy).alias("lowest"), F.min("place").alias("first"))
+    return phases.join(groups, "composition").select(
+        "id", "composition", "energy_per_atom", "phases",
+        F.when(energy.isNotNull(), F.col("place") - F.col("first") + 1).cast("long").alias("position"),
+        (energy - F.col("lowest")).alias("above_lowest"),
     )
 
 

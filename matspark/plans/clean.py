@@ -52,6 +52,11 @@ def learn_state(
     return state
 
 
+def clean_dir(spark: SparkSession, data_dir: str, threshold: float = DROP_THRESHOLD, max_levels: int = MAX_LEVELS) -> str:
+    """Folder of the clean table and what was learned for it."""
+    return stage_dir(spark, data_dir, f"features_clean_t{threshold}_l{max_levels}")
+
+
 def clean_table(
     spark: SparkSession, data_dir: str, threshold: float = DROP_THRESHOLD, max_levels: int = MAX_LEVELS, reuse: bool = True
 ) -> CleanTable:
@@ -60,7 +65,7 @@ def clean_table(
     Stored beside the table: dropped columns, medians, levels, the
     indicator plan and text columns refused for too many levels.
     """
-    base = stage_dir(spark, data_dir, f"features_clean_t{threshold}_l{max_levels}")
+    base = clean_dir(spark, data_dir, threshold, max_levels)
     if reuse and exists(spark, base + "/table/_SUCCESS") and exists(spark, base + "/state/_SUCCESS"):
         return CleanTable(spark.read.parquet(base + "/table"), _read_state(spark, base), base + "/table")
     ft = full_features(spark, data_dir)

@@ -115,7 +115,11 @@ def map_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composition_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element fraction per material and symbol, the composition labels."""
-    return composition.composition_fractions(pivot_composition(spark, data_dir))
+    ft = full_features(spark, data_dir)
+    symbols = {c.column_name: c.source_name for c in ft.schema if c.source == "element"}
+    wide = composition.composition_fractions(ft.wide, {c: f"_{i}" for i, c in enumerate(symbols)})
+    cells = [F.struct(F.lit(s).alias("symbol"), F.col(f"_{i}").alias("fraction")) for i, s in enumerate(symbols.values())]
+    return wide.select("id", F.inline(F.array(*cells))) if cells else spark.createDataFrame([], "id bigint, symbol string, fraction double")
 
 
 def missing_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +187,7 @@ def element_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Helps choose which element fractions are worth modelling."""
     cells = pivot_composition(spark, data_dir)
-    fractions = composition.composition_fractions(cells)
+    fractions = composition_fractions(spark, data_dir)
     total = Tables(spark, data_dir).systems.select("id").distinct().count()
     joined = cells.join(fractions, ["id", "symbol"])
     present = F.col("count") > 0

@@ -127,7 +127,9 @@ def rank_polymorphs(spark: SparkSession, data_dir: str) -> DataFrame:
     energies = t.systems.select("id", "energy").join(current, "id", "left_semi")
     named = geometry.compositions(structures(spark, data_dir).table, t.elements)
     per_atom = nan_to_null("energy") / F.col("n_atoms")
-    return geometry.rank_by_energy(named.join(energies, "id").select("id", "composition", per_atom.alias("energy_per_atom")))
+    phases = named.join(energies, "id").select("id", "composition", per_atom.alias("energy_per_atom"))
+    order = ["composition", F.asc_nulls_last("energy_per_atom"), "id"]
+    return geometry.rank_by_energy(numbered(phases, order, "place", stage_dir(spark, data_dir, "polymorphs")))
 
 
 def stored_descriptor_drift(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matspark.operators import features
+from matspark.plans.clean import clean_dir, clean_table
 from matspark.plans.features import full_features
-from matspark.plans.store import stage_dir, write_parquet
+from matspark.plans.store import exists, stage_dir, write_parquet
 from matspark.sources import ingest
 from matspark.sources.tables import DATABASE_TABLES, read_table
 
@@ -107,14 +108,26 @@ def load_features(spark: SparkSession, candidates: list[tuple[str, str, str]]) -
     raise FileNotFoundError("no feature table could be read: " + "; ".join(errors))
 
 
-def load_features_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which feature source was used (clean, full or CSV), with its size."""
-    from matspark.plans.clean import clean_table
+def feature_sources(spark: SparkSession, data_dir: str) -> list[tuple[str, str, str]]:
+    """(name, path, format) of the stored feature tables, best first; builds none."""
+    return [
+        ("clean", clean_dir(spark, data_dir) + "/table", "parquet"),
+        ("full", stage_dir(spark, data_dir, "features_full") + "/table", "parquet"),
+        ("csv", stage_dir(spark, data_dir, "features_csv"), "csv"),
+    ]
 
-    clean_path = clean_table(spark, data_dir).path
-    full_path = full_features(spark, data_dir).path
-    csv_path = stage_dir(spark, data_dir, "features_csv")
-    name, df = load_features(spark, [("clean", clean_path, "parquet"), ("full", full_path, "parquet"), ("csv", csv_path, "csv")])
+
+def load_features_fallback(spark: SparkSession, data_dir: str, build: bool = True) -> DataFrame:
+    """Which stored feature table is the best to be had (clean, full or CSV), with its size.
+
+    Tables whose writing was not finished don't count. If there is none, the
+    clean table is built first, or without ``build`` the job fails.
+    """
+    sources = feature_sources(spark, data_dir)
+    finished = [s for s in sources if exists(spark, s[1] + "/_SUCCESS")]
+    if build and not finished:
+        clean_table(spark, data_dir)
+    name, df = load_features(spark, finished or sources)
     rows = df.count()
     return spark.createDataFrame([(name, rows, len(df.columns))], "source string, rows bigint, columns int")
 

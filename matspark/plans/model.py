@@ -18,8 +18,7 @@ from matspark.functions.columns import col_ref, nan_to_null
 from matspark.operators import composition, features as feat, model as M, requests as R, search
 from matspark.operators.quantiles import exact_medians
 from matspark.plans.clean import clean_table
-from matspark.plans.features import full_features
-from matspark.plans.features import pivot_composition as composition_cells
+from matspark.plans.features import composition_fractions, full_features
 from matspark.plans.geometry import descriptors
 from matspark.plans.store import exists, stage_dir, write_parquet
 from matspark.sources.tables import Tables
@@ -131,14 +130,11 @@ def train_test_split(spark: SparkSession, data_dir: str, test_size: float = TEST
 
 
 def labels(spark: SparkSession, data_dir: str, elements: list[str]) -> DataFrame:
-    """Composition fractions pivoted to one label column per element."""
-    cells = composition.composition_fractions(composition_cells(spark, data_dir))
+    """Composition fractions, one label column per element."""
+    ft = full_features(spark, data_dir)
     names = {e: f"y_{i}" for i, e in enumerate(elements)}
-    keyed = cells.where(F.col("symbol").isin(elements)).select(
-        "id", F.element_at(F.create_map(*[x for e, n in names.items() for x in (F.lit(e), F.lit(n))]), F.col("symbol")).alias("_c"), "fraction"
-    )
-    wide = keyed.groupBy("id").pivot("_c", list(names.values())).agg(F.first("fraction"))
-    return wide
+    every = {c.column_name: names.get(c.source_name, f"_{i}") for i, c in enumerate(ft.schema) if c.source == "element"}
+    return composition.composition_fractions(ft.wide, every).select("id", *names.values())
 
 
 # ---------------------------------------------------------------- model bundle
@@ -241,7 +237,7 @@ def predict_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     test_ids = train_test_split(spark, data_dir).where(F.col("split") == "test").select("id")
     frame = model_frame(m_raw, test_ids, b.medians)
     pred = M.predictions(b.model, frame, b.elements)
-    actual = composition.composition_fractions(composition_cells(spark, data_dir)).select(
+    actual = composition_fractions(spark, data_dir).select(
         "id", F.col("symbol").alias("element"), F.col("fraction").alias("actual")
     )
     return pred.join(actual, ["id", "element"], "left").select("id", "element", "predicted", "actual")

@@ -42,11 +42,10 @@ def test_composition_cells_zero_and_null(spark):
 
 
 def test_fractions(spark):
-    cells = spark.createDataFrame(
-        [(1, "H", 1.0), (1, "O", 2.0), (2, "H", 0.0), (2, "O", 0.0), (3, "H", None), (3, "O", None)],
-        "id long, symbol string, count double",
-    )
-    f = {(r["id"], r["symbol"]): r["fraction"] for r in composition.composition_fractions(cells).collect()}
+    wide = spark.createDataFrame([(1, 1.0, 2.0), (2, 0.0, 0.0), (3, None, None)], "id long, el_H double, `el.O` double")
+    found = composition.composition_fractions(wide, {"el_H": "H", "el.O": "O"})
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    f = {(r["id"], symbol): r[symbol] for r in found.collect() for symbol in ("H", "O")}
     assert math.isclose(f[(1, "H")], 1 / 3) and math.isclose(f[(1, "O")], 2 / 3)
     assert f[(2, "H")] == 0.0 and f[(3, "O")] == 0.0
 
