@@ -72,17 +72,21 @@ def test_cutoffs_are_scaled_radii(spark, data):
     np.testing.assert_allclose(got[list(zip(atoms["id"], atoms["atom_idx"]))].astype(float), want)
 
 
-def test_saved_model_and_its_answers(spark, data_root):
+def test_saved_model_reads_back(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     roles = {(r["role"], r["position"]): r["column_name"] for r in model.split_features_targets(spark, data).collect()}
     saved = {(r["kind"], r["position"]): r["name"] for r in model.model_bundle_manifest(spark, data).collect()}
     assert {p: n for (kind, p), n in saved.items() if kind == "feature"} == {p: n for (role, p), n in roles.items() if role == "feature"}
-    elements = {n for (kind, _), n in saved.items() if kind == "element"}
+    assert {n for (kind, _), n in saved.items() if kind == "element"} == {c.source_name for c in clean.clean_table(spark, data).state.numeric if c.source == "element"}
 
+
+def test_answers_to_requests(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
     scores = model.evaluate_composition_model(spark, data).toPandas()
     best = scores[scores["element"] != "overall"].sort_values(["r2", "element"], ascending=[False, True]).head(5)
     top = model.top_elements_by_r2(spark, data).toPandas().sort_values("rank")
     assert list(top["element"]) == list(best["element"])
+    elements = set(scores["element"]) - {"overall"}
 
     nearest = {}
     for r in model.nearest_materials(spark, data).orderBy("request_id", "rank").collect():
