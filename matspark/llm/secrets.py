@@ -9,7 +9,7 @@ and end.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate
@@ -27,7 +27,7 @@ from matspark.session import ship_package
 class Rule:
     """A kind of secret. Matches are leftmost, as long as possible, and do not
     overlap others of the kind. One is dropped if it has fewer than
-    ``min_length`` characters behind its ``head``. Texts are first read for
+    ``min_length`` characters behind its ``head``, or if it fails ``check``. Texts are first read for
     ``sign``, a shorter pattern that every match begins with or holds in its first
     run; without one, for the pattern itself. Rules with ``long_run`` match only
     where LONG_RUN does, and stay out of the joint automaton, which they would
@@ -40,6 +40,19 @@ class Rule:
     ignore_case: bool = False
     sign: str = ""
     long_run: bool = False
+    check: Callable[[bytes], bool] | None = None
+
+
+def mixes_letters_and_digits(found: bytes) -> bool:
+    """True of random base64 of two lines, not of sequences or runs of one letter."""
+    return all(re.search(kind, found) for kind in (b"[A-Z]", b"[a-z]", b"[0-9]"))
+
+
+def mostly_long_runs(found: bytes) -> bool:
+    """True of a key between its marker lines, not of prose that names both lines."""
+    body = re.sub(rb"-----[^-]*-----", b" ", found)
+    runs = re.findall(rb"[A-Za-z0-9+/=]+", body)
+    return 2 * sum(len(r) for r in runs if len(r) >= 16) >= sum(map(len, runs))
 
 
 _NAMED = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -69,10 +82,13 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 15),
     Rule("payment", r"[rs]k_live_[A-Za-z0-9]+", 24),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", _MARKED_KEY, sign=f"-----BEGIN {_KEY_MARK}"),
+    Rule("private_key", _MARKED_KEY, sign=f"-----BEGIN {_KEY_MARK}", check=mostly_long_runs),
     # keys whose marker lines are gone: by their start, or by two full lines
     Rule("key_start", f"{_KEY_START}{_BASE64}{{16,}}{_KEY_LINES}", 40, sign=_KEY_START, long_run=True),
-    Rule("key_block", f"{_BASE64}{{60,}}{_BREAK}+{_BASE64}{{60,}}{_KEY_LINES}", sign=f"{_BASE64}{{60}}{_BREAK}+{_BASE64}{{60}}", long_run=True),
+    Rule(
+        "key_block", f"{_BASE64}{{60,}}{_BREAK}+{_BASE64}{{60,}}{_KEY_LINES}",
+        sign=f"{_BASE64}{{60}}{_BREAK}+{_BASE64}{{60}}", long_run=True, check=mixes_letters_and_digits,
+    ),
 )
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
@@ -145,7 +161,8 @@ class Scanner:
                 if end == at:
                     at += 1
                     continue
-                if end - (self._longest(head, data, at) if head else at) >= rule.min_length:
+                long = end - (self._longest(head, data, at) if head else at) >= rule.min_length
+                if long and (rule.check is None or rule.check(data[at:end])):
                     yield at, end
                 at = end
 
