@@ -52,6 +52,16 @@ def test_forests_beat_mean_predictor(spark):
     assert s["A"] > 0.5 and s["B"] > 0.5
 
 
+def test_saved_forests_predict_the_same(spark, scratch):
+    rows = [(i, i / 50, (i * 7 % 50) / 50, i / 60, (i % 5) / 5) for i in range(50)]
+    df = spark.createDataFrame(rows, "id long, f0 double, f1 double, y_0 double, y_1 double")
+    model = M.fit_forests(df, ["f0", "f1"], {"A": "y_0", "B": "y_1"}, trees=5, parallelism=2)
+    M.save_forests(model, scratch + "/forests")
+    again = M.load_forests(scratch + "/forests", 2, ["f0", "f1"])
+    told = lambda m: {(r["id"], r["element"]): r["predicted"] for r in M.predictions(m, df, ["A", "B"]).collect()}
+    assert len(told(model)) == 100 and told(model) == told(again)
+
+
 def test_composition_outliers_report(spark, data_root):
     import os
 

@@ -72,14 +72,6 @@ def test_cutoffs_are_scaled_radii(spark, data):
     np.testing.assert_allclose(got[list(zip(atoms["id"], atoms["atom_idx"]))].astype(float), want)
 
 
-def test_saved_model_reads_back(spark, data_root):
-    data = os.path.join(data_root, "sf0.001")
-    roles = {(r["role"], r["position"]): r["column_name"] for r in model.split_features_targets(spark, data).collect()}
-    saved = {(r["kind"], r["position"]): r["name"] for r in model.model_bundle_manifest(spark, data).collect()}
-    assert {p: n for (kind, p), n in saved.items() if kind == "feature"} == {p: n for (role, p), n in roles.items() if role == "feature"}
-    assert {n for (kind, _), n in saved.items() if kind == "element"} == {c.source_name for c in clean.clean_table(spark, data).state.numeric if c.source == "element"}
-
-
 def test_answers_to_requests(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     scores = model.evaluate_composition_model(spark, data).toPandas()
@@ -91,6 +83,9 @@ def test_answers_to_requests(spark, data_root):
     nearest = {}
     for r in model.nearest_materials(spark, data).orderBy("request_id", "rank").collect():
         nearest.setdefault(r["request_id"], []).append((r["id"], r["distance"]))
+    saved = model.load_bundle(spark, model.bundle(spark, data).path)
+    roles = model.split_features_targets(spark, data).where("role = 'feature'").orderBy("position").collect()
+    assert saved.features == [r["column_name"] for r in roles] and set(saved.elements) == elements
     answers = model.recommend_materials(spark, data).collect()
     valid = {r["request_id"] for r in model.parse_requests(spark, data).where("valid").collect()}
     assert {r["request_id"] for r in answers} == valid
