@@ -23,6 +23,12 @@ def test_element_prevalence_matches_pandas(spark, data_root):
         assert abs(r["total_count"] - g["count"].sum()) < 1e-9
 
 
+def test_element_prevalence_reads_the_wide_table_once(spark, data_root):
+    """Joining a cell for each material and element would send millions of them to every task."""
+    found = features.element_prevalence(spark, os.path.join(data_root, "sf0.001"))
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_descriptor_statistics_matches_pandas(spark, data_root):
     from matspark.plans.geometry import descriptors
 
