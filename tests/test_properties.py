@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from matspark.operators import cleaning, composition, features, properties
+from matspark.operators import cleaning, composition, features, joins, properties
 
 
 def test_resolve_repeat_conflict_and_nan(spark):
@@ -92,3 +92,19 @@ def test_missing_fractions_nan_counts(spark):
     assert mf["gap"] == (2, 0.5) and mf["family"] == (1, 0.25)
     d = {r["feature"]: r["dropped"] for r in cleaning.drop_decisions(features.missing_fractions(wide, schema)).collect()}
     assert d == {"gap": False, "family": False}
+
+
+def test_parts_of_the_wide_table_follow_the_number_of_materials(spark, monkeypatch):
+    """Each task assembles a bounded number of materials, however well the rows compress."""
+    monkeypatch.setattr(joins.spread_by_id, "__kwdefaults__", {"task_rows": 100, "rows": None})
+    elements = spark.createDataFrame([(8, "O", 16.0, 0.7)], "Z int, symbol string, mass double, covalent_radius double")
+    systems = lambda n: spark.range(n).select("id", *[F.lit(1).cast("bigint" if c in features.INTEGER_SYSTEM_FEATURES else "double").alias(c) for c in features.SYSTEM_FEATURES])
+    for n, least in ((20, 1), (1000, 40)):
+        ids = spark.range(n)
+        parts = features.resolve_parts(
+            systems(n), ids.select(F.lit("gap").alias("key"), F.lit(1.0).alias("value"), "id"),
+            ids.select(F.lit("label").alias("key"), F.lit("x").alias("value"), "id"), ids.select(F.lit(8).alias("Z"), F.lit(2).cast("long").alias("n"), "id"), elements,
+        )
+        wide = features.assemble_wide(parts)
+        assert wide.count() == n and wide.select(F.spark_partition_id()).distinct().count() >= 0.9 * least
+        assert wide.select("gap", "label", "el_O").distinct().collect() == [(1.0, "x", 2.0)]
