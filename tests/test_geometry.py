@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matspark.operators import geometry
+from matspark.plans.store import joined_in_place
 from tests.geometry_cases import (
     ELEMENTS, ELEMENTS_SCHEMA, KNOWN_CN, KNOWN_VOLUME, SYSTEMS_SCHEMA, brute_edges, hex_cell, known_rows, random_rows, row,
 )
@@ -108,3 +109,20 @@ def test_lattice_degenerate_cell(spark):
     )
     r = geometry.lattice_geometry(df).collect()[0]
     assert r["volume"] == 0.0 and r["alpha"] is None and r["beta"] is None and r["gamma"] == 90.0
+
+
+def test_atoms_stay_with_their_structure(spark, elements, monkeypatch):
+    """Atoms are repeated for every bin they probe, so moving them again is far dearer than moving structures."""
+    monkeypatch.setattr(geometry, "TASK_STRUCTURES", 2)
+    st, _ = _structures(spark, random_rows(seed=1), elements)
+    edges, _ = geometry.periodic_neighbors(st, elements)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        with joined_in_place(spark):
+            plan = edges._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    moved = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert moved and not [line for line in moved if "e1#" in line]
