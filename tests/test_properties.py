@@ -108,3 +108,11 @@ def test_parts_of_the_wide_table_follow_the_number_of_materials(spark, monkeypat
         wide = features.assemble_wide(parts)
         assert wide.count() == n and wide.select(F.spark_partition_id()).distinct().count() >= 0.9 * least
         assert wide.select("gap", "label", "el_O").distinct().collect() == [(1.0, "x", 2.0)]
+
+
+def test_key_values_are_cleaned_by_many_tasks(spark, monkeypatch):
+    """The number of tasks follows the rows, not their compressed size."""
+    monkeypatch.setattr(joins.spread_by_id, "__kwdefaults__", {"task_rows": 100, "rows": None})
+    kv = spark.range(2000).select(F.lit("gap").alias("key"), F.lit(1.0).alias("value"), "id")
+    clean, _, _ = properties.clean_key_values(*joins.spread_by_id(kv, spark.range(2000)))
+    assert clean.count() == 2000 and clean.select(F.spark_partition_id()).distinct().count() >= 36
