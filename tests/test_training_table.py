@@ -49,6 +49,12 @@ def test_features_are_filled_and_ordered(spark, data):
         assert np.array_equal(np.array(vectors[i], "float32"), row)
 
 
+def test_filled_table_is_read_once(spark, data_root):
+    """Features and targets lie in one row; only the clean table and the descriptors are joined."""
+    plan = model.fill_zero_features(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+
+
 def test_described_table_keeps_materials_without_descriptors(spark, data):
     table, found = parts(spark, data)
     joined = table.merge(found, on="id", how="left")
