@@ -1,6 +1,9 @@
 """Values that must survive storage and parsing unchanged."""
 
+import numpy as np
+
 from matspark.operators.properties import distinct_keys
+from matspark.operators.quantiles import exact_column_medians
 from matspark.plans.ingest import read_features_csv, write_features_csv
 from matspark.plans.versions import upsert_materials
 from matspark.sources.ingest import json_properties
@@ -36,3 +39,14 @@ def test_key_guard_counts_present_keys(spark):
     assert distinct_keys(keys, 3) == ["a", "b", "c"]
     with pytest.raises(ValueError):
         distinct_keys(keys, 2)
+
+
+def test_column_medians_read_columns_side_by_side(spark):
+    """Many equal values, an even count, missing ones and a column without any."""
+    rnd = np.random.default_rng(3)
+    x, y = rnd.normal(0, 1, 3001), np.where(rnd.random(3001) < 0.7, 1.0, rnd.random(3001))
+    rows = [(float(a), float(b), float("nan") if i % 2 else float(i), None) for i, (a, b) in enumerate(zip(x, y))]
+    table = spark.createDataFrame(rows[:3000], "`a.b` double, same double, half double, none double").repartition(3)
+    for accuracy in (10000, 20):
+        found = {r["column_name"]: (r["present"], r["median"]) for r in exact_column_medians(table, table.columns, accuracy).collect()}
+        assert found == {"a.b": (3000, np.median(x[:3000])), "same": (3000, 1.0), "half": (1500, 1499.0)}
