@@ -2,6 +2,8 @@ import re
 from collections import Counter, defaultdict
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from matspark.llm import phrases
@@ -48,6 +50,21 @@ def test_equals_plain_counting(spark, shards, cells, monkeypatch):
     assert sorted(map(tuple, got.collect())) == brute_force(ROWS, 5, 8)
 
 
+def test_counts_travel_in_few_bytes():
+    """A phrase met once takes less than its hash of 8 bytes and a count."""
+    rng = np.random.default_rng(3)
+    texts = pa.array([" ".join(f"w{x}" for x in rng.integers(0, 400, 2000)) for _ in range(100)])
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * 100), texts], ["lang", "text"])
+    reached = np.zeros(1 << 16, np.uint8)
+    rows = pa.Table.from_batches(phrases._count(iter([batch]), 1, 1, 3, reached, 4))
+    found = rows.filter(pa.compute.equal(rows["words"], 3))
+    packed = b"".join(x.as_py() for c in ("codes", "n") for x in found[c])
+    words = [t.split() for t in texts.to_pylist()]
+    distinct = len({tuple(w[i : i + 3]) for w in words for i in range(1998)})
+    assert sum(len(x.as_buffer()) for x in found["codes"]) == 8 * distinct
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 7.5 * distinct
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
 
