@@ -76,3 +76,27 @@ def test_composition_outliers_report(spark, data_root):
     assert abs(out[0]["total_error"] - totals.iloc[0]) < 1e-9
     worst = pred[pred["id"] == out[0]["id"]].sort_values("err").iloc[-1]
     assert out[0]["worst_element"] == worst["element"]
+
+
+def test_more_targets_need_no_more_passes(spark):
+    """All forests grow side by side, so the rows are read as often for many targets as for one."""
+    labels = [f"y_{i}" for i in range(12)]
+    df = spark.range(200).select("id", (F.col("id") % 17).cast("double").alias("f0"), *[(F.col("id") % (i + 2) / 20).alias(y) for i, y in enumerate(labels)])
+    jobs = []
+    for ys in (labels[:1], labels):
+        before = set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        M.fit_forests(df, ["f0"], {y: y for y in ys}, trees=3, max_depth=3)
+        jobs.append(len(set(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before))
+    assert 0 < jobs[1] <= jobs[0] + 2
+
+
+def test_forests_learn_from_all_blocks(spark, monkeypatch):
+    """Each block of rows holds one part of the steps, with labels below zero too."""
+    from matspark.operators import forests
+
+    monkeypatch.setattr(forests, "BLOCK_ROWS", 150)
+    step = F.when(F.col("f0") <= 300, -0.5).when(F.col("f0") <= 450, 0.25).otherwise(1.0)
+    df = spark.range(600).select("id", F.col("id").cast("double").alias("f0"), (F.col("id") % 2).cast("double").alias("f1")).withColumn("y", step)
+    model = M.fit_forests(df, ["f0", "f1"], {"A": "y"}, trees=30, subset="all")
+    pred = M.predictions(model, df, ["A"]).join(df, "id").where("abs(f0 - 300) > 25 and abs(f0 - 450) > 25")
+    assert pred.where("abs(predicted - y) > 0.02").count() == 0 and pred.count() == 498
